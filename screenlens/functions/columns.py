@@ -72,3 +72,13 @@ def inverse_normal_cdf(p: Column) -> Column:
     tail = F.when(r_tail <= F.lit(5.0), near).otherwise(far)
     signed_tail = F.when(q < 0, -tail).otherwise(tail)
     return F.when(F.abs(q) <= F.lit(0.425), central).otherwise(signed_tail)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_month(ts: Column) -> Column:
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")

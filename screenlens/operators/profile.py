@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenlens.functions.columns import safe_div
+from screenlens.functions.columns import safe_div, utc_month
 from screenlens.schema import DOUBLE_FEATURES, FEATURES, KEY, LABEL, SENTINEL_FEATURES
 
 
@@ -133,7 +133,7 @@ def arrival_lag_profile(deduped: DataFrame) -> DataFrame:
     """Per site and measurement month: lag counts, exact median lag, max lag, late rows."""
     lag = (F.unix_micros("received_at") - F.unix_micros("measured_at")) / F.lit(86_400_000_000.0)
     rows = deduped.select(
-        "site_id", F.trunc(F.to_date("measured_at"), "month").alias("month"), lag.alias("lag_days")
+        "site_id", utc_month(F.col("measured_at")).alias("month"), lag.alias("lag_days")
     )
     return rows.groupBy("site_id", "month").agg(
         F.count("*").cast("long").alias("n_rows"),
@@ -145,7 +145,7 @@ def arrival_lag_profile(deduped: DataFrame) -> DataFrame:
 
 def monthly_outcome_rate(deduped: DataFrame) -> DataFrame:
     """Labelled, positive and pending rows and the positive rate per measurement month."""
-    month = F.trunc(F.to_date("measured_at"), "month").alias("month")
+    month = utc_month(F.col("measured_at")).alias("month")
     out = deduped.groupBy(month).agg(
         F.count(LABEL).cast("long").alias("n_labelled"),
         F.count_if(F.col(LABEL) == 1).cast("long").alias("n_positive"),
