@@ -81,14 +81,16 @@ def class_distribution(split_rows: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
-def site_feature_quality(
-    deduped: DataFrame, site_table: DataFrame, features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """Per site and feature: rows, NULL/NaN values, zeros and the share not recorded."""
+def site_counts(deduped: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per site: rows, and per feature the NULL/NaN values (``f__null``) and zeros (``f__zero``)."""
     aggs = [F.count("*").alias("n_rows")]
     for f in features:
         aggs += [F.count_if(_is_missing(f)).alias(f"{f}__null"), F.count_if(F.col(f) == 0).alias(f"{f}__zero")]
-    per_site = deduped.groupBy("site_id").agg(*aggs)
+    return deduped.groupBy("site_id").agg(*aggs)
+
+
+def site_quality_long(per_site: DataFrame, site_table: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The per-site counts of ``site_counts`` as one row per site and feature with its code."""
     stack = ", ".join(f"'{f}', `{f}__null`, `{f}__zero`" for f in features)
     long = per_site.selectExpr("site_id", "n_rows", f"stack({len(features)}, {stack}) as (feature, n_null, n_zero)")
     sentinel = F.col("feature").isin(*SENTINEL_FEATURES)
@@ -107,6 +109,13 @@ def site_feature_quality(
     )
 
 
+def site_feature_quality(
+    deduped: DataFrame, site_table: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Per site and feature: rows, NULL/NaN values, zeros and the share not recorded."""
+    return site_quality_long(site_counts(deduped, features), site_table, features)
+
+
 def delivery_duplicates(raw: DataFrame, key: str = KEY) -> DataFrame:
     """Per site: rows, distinct rows, distinct ids, exact repeats and re-deliveries.
 
