@@ -45,6 +45,8 @@ def _explainer(model: SavedModel, bg: np.ndarray, how: str):
         if model.kind != "linear":
             raise ValueError(f"{model.name} is not a linear model")
         return S.linear_explainer(model, bg)
+    if how == "sampled":
+        return S.PermutationShapExplainer(model.predict_numpy, bg)
     return S.CoalitionShapExplainer(model.predict_numpy, bg)
 
 
@@ -94,6 +96,18 @@ def shap_agnostic(spark: SparkSession, data_dir: str, model: str = "fixed_tree")
     return S.with_classes(values.select(KEY, "feature", "feature_value", "shap_value"), base).select(*SHAP_COLUMNS)
 
 
+def shap_agnostic_sampled(spark: SparkSession, data_dir: str, model: str = "fixed_tree") -> DataFrame:
+    """Black-box Shapley values of class 1 estimated from sampled feature orders.
+
+    For models with too many features to enumerate every coalition; the attributions
+    of each row still add up exactly from the base value to its prediction.
+    """
+    if model not in FIXED_MODELS:
+        raise ValueError(f"unknown model {model!r}")
+    values, base = explain_fixed(spark, data_dir, model, "sampled")
+    return values.select(KEY, "feature", "feature_value", "shap_value", F.lit(base).alias("base_value"))
+
+
 def shap_base_value(spark: SparkSession, data_dir: str, models: Sequence[str] = FIXED_MODELS) -> DataFrame:
     """Mean model output over the background: p1 for trees, log-odds for linear models."""
     train = split_rows(spark, data_dir).where(F.col("split") == "train")

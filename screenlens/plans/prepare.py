@@ -30,6 +30,17 @@ from screenlens.sources.tables import screenings
 PREPARED_COLUMNS = [KEY, "split", *FEATURES, *[scaled(f) for f in FEATURES], "label"]
 
 
+# Reference SQL of the deduplication: the first delivery of every screening_id.
+DEDUPED_SCREENINGS_SQL = """
+SELECT screening_id, site_id, batch_id, measured_at, received_at, pregnancies, glucose,
+       blood_pressure, skin_thickness, insulin, bmi, diabetes_pedigree, age, outcome, source_file
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY screening_id ORDER BY received_at, batch_id) AS rn
+  FROM screenings
+) WHERE rn = 1
+"""
+
+
 def deduped_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
     """dedupe_screenings over the registry's screenings table."""
     return dedupe_screenings(screenings(spark, data_dir))

@@ -10,11 +10,52 @@ from pyspark.sql import functions as F
 from screenlens.operators import profile as prof
 from screenlens.operators.cleaning import clean_features, stratified_split
 from screenlens.operators.statistics import fit_scaler, impute, standardize
-from screenlens.plans.prepare import cleaned_split, deduped_screenings, labelled_screenings, prepared_dir, read_prepared
+from screenlens.plans.prepare import DEDUPED_SCREENINGS_SQL, cleaned_split, deduped_screenings, labelled_screenings, prepared_dir, read_prepared
 from screenlens.schema import FEATURES, KEY, LABEL, SENTINEL_FEATURES, scaled
 from screenlens.sources.tables import screenings, sites
 
 
+# Reference SQL of the profiles that SQL states exactly, over the deduplicated rows.
+_DEDUPED = f"WITH d AS ({DEDUPED_SCREENINGS_SQL})\n"
+
+ZERO_COUNTS_SQL = _DEDUPED + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS \"column\", count(*) FILTER (WHERE {f} = 0) AS n_zero FROM d" for f in SENTINEL_FEATURES
+)
+
+
+def _missing_sql(f: str) -> str:
+    return f"({f} IS NULL OR isnan({f}))" if f in ("bmi", "diabetes_pedigree") else f"{f} IS NULL"
+
+
+SITE_DATA_QUALITY_SQL = _DEDUPED + "\nUNION ALL\n".join(
+    f"""SELECT d.site_id, s.site_code, '{f}' AS feature, count(*) AS n_rows,
+       count(*) FILTER (WHERE {_missing_sql(f)}) AS n_null,
+       count(*) FILTER (WHERE {f} = 0) AS n_zero,
+       (count(*) FILTER (WHERE {_missing_sql(f)}) {'+ count(*) FILTER (WHERE ' + f + ' = 0)' if f in SENTINEL_FEATURES else ''})
+         / count(*) AS missing_share
+FROM d LEFT JOIN sites s ON d.site_id = s.site_id GROUP BY d.site_id, s.site_code"""
+    for f in FEATURES
+)
+
+DELIVERY_DUPLICATES_SQL = """
+WITH r AS (SELECT site_id, count(*) AS n_rows FROM screenings GROUP BY site_id),
+     dr AS (SELECT site_id, count(*) AS n_distinct_rows FROM (SELECT DISTINCT * FROM screenings) GROUP BY site_id),
+     i AS (SELECT site_id, count(DISTINCT screening_id) AS n_ids FROM screenings GROUP BY site_id)
+SELECT r.site_id, n_rows, n_distinct_rows, n_ids,
+       n_rows - n_distinct_rows AS exact_repeats, n_distinct_rows - n_ids AS redeliveries
+FROM r JOIN dr USING (site_id) JOIN i USING (site_id)
+"""
+
+MONTHLY_OUTCOME_RATE_SQL = _DEDUPED + """
+SELECT CAST(date_trunc('month', measured_at) AS DATE) AS month,
+       count(outcome) AS n_labelled,
+       count(*) FILTER (WHERE outcome = 1) AS n_positive,
+       count(*) FILTER (WHERE outcome IS NULL) AS n_pending,
+       CASE WHEN count(outcome) > 0 THEN (count(*) FILTER (WHERE outcome = 1)) / count(outcome) END AS positive_rate
+FROM d GROUP BY 1
+"""
+
+
 def table_shape_query(spark: SparkSession, data_dir: str) -> DataFrame:
     split = stratified_split(labelled_screenings(spark, data_dir).select(KEY, LABEL))
     return prof.table_shape(split)
