@@ -51,3 +51,15 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected line counts per file of the last batch ingest."""
     return spark.read.parquet(ingest_paths(spark, data_dir)["file_counts"]).orderBy(F.col("file_id"))
+
+
+def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the export lines and return the rejected ones with the first rule each broke."""
+    run_ingest(spark, data_dir)
+    return ingest_quarantine(spark, data_dir)
+
+
+def export_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the export lines and return the accepted and rejected count of every file."""
+    run_ingest(spark, data_dir)
+    return ingest_file_counts(spark, data_dir)
