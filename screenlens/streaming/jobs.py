@@ -128,11 +128,12 @@ def read_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _first_submission(schema: StructType):
     def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches))
         if state.exists:
             return
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames)
         state.update((True,))
-        yield rows.sort_values("submitted_at", kind="stable").head(1)
+        yield rows if len(rows) == 1 else rows.iloc[[int(rows["submitted_at"].to_numpy().argmin())]]
 
     return keep_first
 
