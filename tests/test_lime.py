@@ -123,3 +123,55 @@ def test_feature_drift_is_a_stability_index(spark, small_dir):
     assert len(drift) == 8
     assert (drift.psi >= 0).all()
     assert drift.n_requests.nunique() == 1
+
+
+def brute_stability(values: pd.DataFrame, bins: pd.DataFrame, floor: float) -> dict:
+    out = {}
+    for (day, feature), g in values.dropna(subset=["value"]).groupby(["day", "feature"]):
+        fb = bins[bins.feature == feature].sort_values("bin")
+        cuts = fb[fb.bin > 0].lower.to_numpy()
+        idx = np.array([int((cuts < v).sum()) for v in g.value])
+        terms = []
+        for b, freq in zip(fb.bin, fb.freq):
+            a = max((idx == b).sum() / len(idx), floor)
+            e = max(freq, floor)
+            terms.append((a - e) * math.log(a / e))
+        top = max(range(len(terms)), key=lambda i: (terms[i], -i))
+        out[(day, feature)] = (len(idx), sum(terms), int(fb.bin.iloc[top]))
+    return out
+
+
+def test_stability_index_matches_brute_force_per_key(spark):
+    bins = pd.DataFrame(
+        {
+            "feature": ["x"] * 4 + ["y"] * 4,
+            "bin": [0, 1, 2, 3] * 2,
+            "lower": [0.0, 1.0, 2.0, 3.0, 0.0, 5.0, 5.0, 9.0],
+            "freq": [0.25, 0.25, 0.25, 0.25, 0.5, 0.0, 0.3, 0.2],
+        }
+    )
+    values = pd.DataFrame(
+        {
+            "day": ["d1"] * 7 + ["d2"] * 5,
+            "feature": ["x", "x", "x", "x", "y", "y", "y", "x", "x", "y", "y", "y"],
+            # values sitting exactly on a cut, a null, a day with no rows in some bins
+            "value": [1.0, 1.5, 3.0, 7.0, 5.0, 9.5, None, 0.5, 0.5, 4.0, 4.0, 4.0],
+        }
+    )
+    got = L.stability_index(spark.createDataFrame(values), spark.createDataFrame(bins), ["day"], 0.0001).toPandas()
+    want = brute_stability(values, bins, 0.0001)
+    assert len(got) == len(want)
+    for r in got.itertuples():
+        n, psi, top = want[(r.day, r.feature)]
+        assert r.n_values == n
+        assert abs(r.psi - psi) < 1e-12
+        assert r.max_bin == top
+
+
+def test_daily_drift_splits_the_overall_counts(spark, small_dir):
+    daily = plans.score_drift_daily(spark, small_dir).toPandas()
+    overall = plans.feature_drift(spark, small_dir).toPandas().set_index("feature")
+    assert (daily.psi >= 0).all()
+    per_feature = daily.groupby("feature").n_requests.sum()
+    assert (per_feature == overall.n_requests.loc[per_feature.index]).all()
+    assert daily.groupby("day").feature.nunique().eq(8).all()
