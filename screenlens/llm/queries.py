@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from screenlens.llm import line_dedup, quality, url_filter
+from screenlens.llm import bpe, line_dedup, quality, token_archive, url_filter
 from screenlens.llm.url_filter import UrlRule
 
 URL_RULES = (
@@ -33,3 +35,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are boilerplate at its source."""
     return line_dedup.line_report(table(spark, data_dir, "documents"))
+
+
+def token_archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's ids lie in a compressed archive, with their checksum, read back from it."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_archive.archive_documents(spark, table(spark, data_dir, "documents"), path)
+
+
+def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of every document's encoding and of the text decoded from it."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bpe.encoding_digests(table(spark, data_dir, "documents"), path)
