@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenlens.llm import bpe, line_dedup, quality, token_archive, url_filter
+from screenlens.llm import bpe, decontaminate, line_dedup, minhash, quality, token_archive, url_filter, warc
 from screenlens.llm.url_filter import UrlRule
 
 URL_RULES = (
@@ -47,3 +47,18 @@ def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's encoding and of the text decoded from it."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe.encoding_digests(table(spark, data_dir, "documents"), path)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as a record read back from seekable web archives."""
+    return warc.archive_pages(spark, table(spark, data_dir, "pages"), "2024-01-01T00:00:00Z")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontaminate.benchmark_matches(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
