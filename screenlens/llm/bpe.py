@@ -24,6 +24,7 @@ from functools import lru_cache
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Stands for the end-of-word suffix; byte-level words never hold this character.
@@ -173,20 +174,32 @@ def codec(path: str) -> TextCodec:
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Per document: ``doc_id``, its ``ids`` and their ``decoded`` text."""
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+    """Per document: ``doc_id``, ``n_tokens`` and ``ids``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(tokenizer_file)
-        for batch in batches:
-            for rows in _slices(batch):
-                ids = [own.encode(text.as_py()) for text in rows.column("text")]
-                yield pa.record_batch(
-                    [rows.column("doc_id").cast(pa.int64()), pa.array(ids, schema.field("ids").type), [own.decode(i) for i in ids]],
-                    schema=schema,
-                )
+        for rows in _slices(batches):
+            ids = [own.encode(text.as_py()) for text in rows.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32()))],
+                ["doc_id", "n_tokens", "ids"],
+            )
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Per encoded document: ``doc_id`` and the ``text`` of its ids; null ids give an empty text."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(tokenizer_file)
+        for rows in _slices(batches):
+            texts = [own.decode(ids.as_py() or []) for ids in rows.column("ids")]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
+    rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "ids")
+    return rows.mapInArrow(decode, "doc_id long, text string")
 
 
 def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -204,13 +217,15 @@ def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 counts.append(len(ids))
                 ids_digests.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
                 text_digests.append(hashlib.sha256(own.decode(ids).encode()).hexdigest())
-            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), counts, ids_digests, text_digests], schema=schema)
+            yield pa.record_batch([batch.column("doc_id"), counts, ids_digests, text_digests], schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.mapInArrow(
         digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
 
-def _slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
-    for start in range(0, batch.num_rows, rows):
-        yield batch.slice(start, rows)
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

@@ -5,8 +5,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from screenlens.llm import bpe, decontaminate, line_dedup, minhash, quality, token_archive, url_filter, warc
+from pyspark.sql import functions as F
+
+from screenlens.llm import (
+    bpe,
+    decontaminate,
+    line_dedup,
+    minhash,
+    quality,
+    substring_dedup,
+    token_archive,
+    url_filter,
+    warc,
+)
 from screenlens.llm.url_filter import UrlRule
 
 URL_RULES = (
@@ -62,3 +73,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.benchmark_matches(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the rest."""
+    left = substring_dedup.drop_repeated_strings(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
