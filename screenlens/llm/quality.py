@@ -150,7 +150,10 @@ def assess(docs: DataFrame, text: str = "text", rules: QualityRules | None = Non
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~F.col("lost")).drop("lost")
+    rows = rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~F.col("lost")).drop("lost")
+    # A filter on these results must not move below the projections above: it would repeat their array
+    # work inside itself for every element. It can't pass a generator.
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
 def document_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame:
