@@ -1,9 +1,12 @@
-"""Shared folders for files that jobs write and read back through Arrow's file systems."""
+"""Shared folders for files that jobs write and read back, and compressed texts for shuffles."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
@@ -36,3 +39,14 @@ def read_range(address: str, start: int, length: int) -> bytes:
     with system.open_input_file(path) as source:
         source.seek(start)
         return source.read(length)
+
+
+PACKED = "doc_id long, packed binary"
+
+
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts (``doc_id``, ``text``) compressed for a shuffle, in the columns of ``PACKED``; null is empty."""
+    packer = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        packed = [packer.compress((text.as_py() or "").encode()) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])

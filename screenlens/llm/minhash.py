@@ -23,11 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenlens.llm.components import connected_components
-from screenlens.llm.folders import new_folder
+from screenlens.llm.folders import PACKED, new_folder, pack_texts
 from screenlens.llm.hashing import mix, shingle_hashes, text_groups, word_hashes
 
 HASHES, ROWS = 64, 4
@@ -91,18 +92,26 @@ def sketches(docs: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``u``, ``v``) whose full shingle sets are similar enough."""
+def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingle sets (``id``, ``shingles``) of the documents in ``ids``; texts are shuffled compressed."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
-            for start, end in text_groups(batch.column("text")):
-                rows = batch.slice(start, end - start)
-                hashes, first = _sets(rows.column("text"))
-                whole = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), rows.num_rows, [None, pa.py_buffer((first * 8).astype(np.int64)), pa.py_buffer(hashes)]
-                )
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), whole.cast(pa.binary())], ["id", "shingles"])
+            for low in range(0, batch.num_rows, 500):
+                rows = batch.slice(low, 500)
+                hashes, first = _sets(pa.array([unpacker.decompress(t.as_py()).decode() for t in rows.column("packed")]))
+                whole = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(whole, pa.binary())], ["id", "shingles"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack_texts, PACKED)
+    return texts.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
+        sets, "id long, shingles binary"
+    )
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``u``, ``v``) whose full shingle sets are similar enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,11 +122,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids, "doc_id", "left_semi")
-    known = texts.mapInArrow(sets, "id long, shingles binary")
-    both = pairs.join(known.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u").join(
-        known.select(F.col("id").alias("v"), F.col("shingles").alias("b")), "v"
+    both = pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u").join(
+        sets.select(F.col("id").alias("v"), F.col("shingles").alias("b")), "v"
     )
     return both.select("u", "v", "a", "b").mapInArrow(confirm, "u long, v long")
 
@@ -160,6 +166,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, turns: int = 4) -> DataF
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     keys.join(shared, "key", "left_semi").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
+    _shingle_sets(docs, buckets.select("id").distinct()).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
 
     links = spark.createDataFrame([], "u long, v long")
     tried = links
@@ -170,7 +178,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, turns: int = 4) -> DataF
         )
         _paired(members, turn).join(tried, ["u", "v"], "left_anti").write.parquet(f"{folder}/pairs-{turn}")
         pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
-        _confirmed(pairs, docs, percent).write.parquet(f"{folder}/links-{turn}")
+        _confirmed(pairs, sets, percent).write.parquet(f"{folder}/links-{turn}")
         new = spark.read.parquet(f"{folder}/links-{turn}")
         if new.isEmpty():
             break

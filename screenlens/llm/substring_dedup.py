@@ -30,7 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenlens.llm.folders import new_folder
+from screenlens.llm.folders import PACKED, new_folder, pack_texts
 from screenlens.llm.hashing import mix, powers, prefix_sums, substring_hashes, text_bytes, text_groups
 from screenlens.llm.suffix_sort import repeated_windows
 
@@ -117,14 +117,6 @@ def _find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 )
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts compressed for the shuffle."""
-    packer = zstandard.ZstdCompressor(level=1)
-    for batch in batches:
-        packed = [packer.compress((text.as_py() or "").encode()) for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
-
-
 def _fetch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unpacker = zstandard.ZstdDecompressor()
     for batch in batches:
@@ -219,7 +211,7 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     judged.where("copy OR mixed").select("key", "doc_id", "start", "n", "copy").write.parquet(f"{folder}/passages")
     judged = spark.read.parquet(f"{folder}/passages")
 
-    packed = rows.mapInArrow(_pack, "doc_id long, packed binary")
+    packed = rows.mapInArrow(pack_texts, PACKED)
     open_places = judged.where("NOT copy").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "n")).alias("places"))
     texts = packed.join(open_places, "doc_id").mapInArrow(_fetch_texts, f"key long, {RANGE}, text binary")
     sorted_ = texts.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(_sort_passages, RANGE)
