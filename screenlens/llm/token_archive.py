@@ -125,7 +125,8 @@ def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         state = freq[symbol] * (state >> scale) + slot - start[symbol]
         low = (state < LOW).reshape(blocks, LANES)
         order = np.cumsum(low, axis=1)
-        word = stream[np.where(low, next_word[:, None] + order - 1, n_words)].ravel()
+        # damaged data can point past the end; its checksums will tell
+        word = stream[np.minimum(np.where(low, next_word[:, None] + order - 1, n_words), n_words)].ravel()
         state = np.where(low.ravel(), (state << WORD) | word, state)
         next_word += order[:, -1]
     grid = symbols[out.reshape(steps, blocks, LANES).transpose(1, 0, 2).reshape(blocks, -1)]
