@@ -16,14 +16,17 @@ def dedupe_screenings(raw: DataFrame, key: str = KEY) -> DataFrame:
     """One row per key: the first delivery (earliest received_at, then lowest batch_id).
 
     Rows equal in every column collapse to one. All columns come back unchanged.
-    The work is a single hash shuffle on the key followed by a per-key pick.
+    Every column is picked on its own, by one number that orders deliveries. So columns nobody
+    reads are never scanned, and fixed-width columns aggregate by hashing instead of sorting.
     """
-    cols = raw.columns
-    rest = [c for c in cols if c != key]
-    first = raw.groupBy(key).agg(
-        F.min_by(F.struct(*rest), F.struct("received_at", "batch_id")).alias("_r")
-    )
-    return first.select(key, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*cols)
+    # received_at first, then batch_id: the factor is larger than twice any 64-bit number
+    delivery = F.unix_micros("received_at").cast("decimal(38,0)") * F.lit("20000000000000000000").cast(
+        "decimal(20,0)"
+    ) + F.col("batch_id").cast("decimal(20,0)")
+    rest = [c for c in raw.columns if c != key]
+    keyed = raw.withColumn("_delivery", delivery.cast("decimal(38,0)"))
+    first = keyed.groupBy(key).agg(*[F.min_by(c, "_delivery").alias(c) for c in rest])
+    return first.select(*raw.columns)
 
 
 def clean_features(

@@ -32,6 +32,11 @@ DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 HEADER_NAMES = {name.lower(): column for name, column in EXPORT_HEADER.items()}
 
 
+def _strip(text: Column) -> Column:
+    """Without white space of any kind at the ends."""
+    return F.btrim(text, F.lit(" \t\n\u000b\f\r"))
+
+
 def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
@@ -44,7 +49,7 @@ def header_columns(lines: DataFrame) -> DataFrame:
     and nothing else is.
     """
     text = F.regexp_replace(_strip_cr(F.col("line")), "^﻿", "")
-    names = F.transform(F.split(text, ","), lambda x: F.lower(F.trim(x)))
+    names = F.transform(F.split(text, ","), lambda x: F.lower(_strip(x)))
     lookup = F.create_map(*[e for k, v in HEADER_NAMES.items() for e in (F.lit(k), F.lit(v))])
     cols = F.transform(names, lambda x: lookup[x])
     expected = F.array_sort(F.array(*[F.lit(c) for c in OUTPUT_COLUMNS]))
@@ -84,9 +89,9 @@ def parse_export_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     if headers is None:
         headers = header_columns(lines)
     data = lines.where(F.col("line_no") > 1).withColumn("_text", _strip_cr(F.col("line")))
-    data = data.where(F.trim(F.col("_text")) != "")
+    data = data.where(_strip(F.col("_text")) != "")
     joined = data.join(headers, "file_id", "left")
-    fields = F.transform(F.split(F.col("_text"), ",", -1), lambda x: F.trim(x))
+    fields = F.transform(F.split(F.col("_text"), ",", -1), _strip)
     joined = joined.withColumn("_fields", fields)
     # Tokens first, types second: two projections keep each generated method small.
     tokens = joined.select(

@@ -18,8 +18,8 @@ from screenlens.operators.saved_models import FIXED_MODELS, LINEAR_MODELS, TREE_
 from screenlens.plans.fixed_models import split_rows
 from screenlens.plans.prepare import deduped_screenings
 from screenlens.schema import FEATURES, KEY, scaled
-from screenlens.session import work_dir
-from screenlens.sources.tables import sites
+from screenlens.session import input_mark, saved_table, work_dir
+from screenlens.sources.tables import read_table, sites
 
 SHAP_COLUMNS = [KEY, "feature", "class", "feature_value", "shap_value", "base_value"]
 
@@ -150,10 +150,8 @@ def explain_in_pieces(
     """
     spark = rows.sparkSession
     done_path = f"{out_dir}/_progress"
-    try:
-        done = {r["piece"] for r in spark.read.parquet(done_path).collect()}
-    except Exception:
-        done = set()
+    progress = saved_table(spark, done_path)
+    done = {r["piece"] for r in progress.collect()} if progress is not None else set()
     written = []
     tagged = rows.withColumn("_piece", piece_of(F.col(KEY), n_pieces))
     for k in range(n_pieces):
@@ -180,7 +178,9 @@ def explain_all_rows_resumable(
     bg = background_matrix(spark, data_dir, m)
     explainer = S.tree_explainer(m, bg)
     base = explainer.base_value
-    out_dir = work_dir(spark, f"explain-all-{model}-{n_pieces}", data_dir)
+    names = ("screenings", "preprocessors", "model_terms", "model_nodes")
+    mark = input_mark(*(read_table(spark, data_dir, name) for name in names))
+    out_dir = work_dir(spark, f"explain-all-{model}-{n_pieces}-{mark}", data_dir)
 
     def explain(rows: DataFrame) -> DataFrame:
         values = S.explain_rows(prepared_rows(rows, m), KEY, m.features, explainer)

@@ -24,7 +24,7 @@ from screenlens.operators.statistics import (
     statistics_frame,
 )
 from screenlens.schema import FEATURES, KEY, LABEL, SENTINEL_FEATURES, scaled
-from screenlens.session import work_dir
+from screenlens.session import input_mark, saved_table, work_dir
 from screenlens.sources.tables import screenings
 
 PREPARED_COLUMNS = [KEY, "split", *FEATURES, *[scaled(f) for f in FEATURES], "label"]
@@ -118,11 +118,9 @@ def read_prepared(spark: SparkSession, out_dir: str, split: str | None = None) -
 
 def prepared_dir(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
     """The folder of the processed tables for ``data_dir``; prepares them when absent."""
-    out = work_dir(spark, f"prepare-seed{seed}", data_dir)
-    try:
-        spark.read.parquet(f"{out}/processed").limit(1).collect()
-        spark.read.parquet(f"{out}/statistics").limit(1).collect()
-    except Exception:
+    out = work_dir(spark, f"prepare-seed{seed}-{input_mark(screenings(spark, data_dir))}", data_dir)
+    # the report is written last
+    if saved_table(spark, f"{out}/report") is None:
         run_prepare(deduped_screenings(spark, data_dir), out, seed)
     return out
 

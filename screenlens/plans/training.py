@@ -27,8 +27,9 @@ from screenlens.operators.models import (
 from screenlens.operators.saved_models import SavedModel
 from screenlens.plans.prepare import deduped_screenings, prepared_dir, read_prepared, run_prepare
 from screenlens.schema import FEATURES, KEY, scaled
-from screenlens.session import work_dir
+from screenlens.session import input_mark, saved_table, work_dir
 from screenlens.sources import json_io
+from screenlens.sources.tables import screenings
 
 REPORT_ROWS = ["0", "1", "accuracy", "macro avg", "weighted avg"]
 # Largest train matrix (rows x features) held in one task to score mixed points by kNN.
@@ -106,10 +107,9 @@ def run_training(spark: SparkSession, prep_dir: str, out_dir: str, seed: int = 4
 
 def trained_dir(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
     """The folder of the saved models for ``data_dir``; trains them when absent."""
-    out = work_dir(spark, f"trained-seed{seed}", data_dir)
-    try:
-        spark.read.text(f"{out}/model_comparison.json").limit(1).collect()
-    except Exception:
+    out = work_dir(spark, f"trained-seed{seed}-{input_mark(screenings(spark, data_dir))}", data_dir)
+    # the JSON document is written last
+    if saved_table(spark, f"{out}/model_comparison.json", "text") is None:
         run_training(spark, prepared_dir(spark, data_dir, seed), out, seed)
     return out
 

@@ -11,7 +11,9 @@ import os
 import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,5 +32,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable output folder for one job over one input folder."""
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(source.rstrip("/"))) or "data"
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+    address = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(address.encode()).hexdigest()[:10]
     return f"{checkpoint_root(spark)}/screenlens/{tag}-{digest}/{job}"
+
+
+def input_mark(*tables: DataFrame) -> str:
+    """A short digest of the files behind the tables; it changes when a file is added or rewritten.
+
+    Outputs kept under a name with this mark are found again only for the same input.
+    """
+    marks = []
+    for table in tables:
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = table.select(file.alias("file")).distinct()
+        marks.append(str(files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()))
+    return hashlib.sha1("".join(marks).encode()).hexdigest()[:10]
+
+
+def saved_table(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame | None:
+    """A table written earlier, or None where there is none yet; other errors are raised."""
+    try:
+        return spark.read.format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -25,7 +25,7 @@ def brute_force(lines: pd.DataFrame):
     accepted, rejected = {}, set()
     for r in lines[lines.line_no > 1].itertuples():
         text = r.line.removesuffix("\r")
-        if text.strip(" ") == "":
+        if text.strip(WHITESPACE) == "":
             continue
         key = (r.file_id, r.line_no)
         cols = headers.get(r.file_id)
