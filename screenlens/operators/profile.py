@@ -139,17 +139,45 @@ def delivery_duplicates(raw: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def arrival_lag_profile(deduped: DataFrame) -> DataFrame:
-    """Per site and measurement month: lag counts, exact median lag, max lag, late rows."""
-    lag = (F.unix_micros("received_at") - F.unix_micros("measured_at")) / F.lit(86_400_000_000.0)
+    """Per site and measurement month: lag counts, exact median lag, max lag, late rows.
+
+    Lags are counted by the minute first. Only those of the minutes that hold the middle ranks are
+    then ranked one by one, so no task sorts a whole site and month.
+    """
+    group = ["site_id", "month"]
     rows = deduped.select(
-        "site_id", utc_month(F.col("measured_at")).alias("month"), lag.alias("lag_days")
+        "site_id",
+        utc_month(F.col("measured_at")).alias("month"),
+        (F.unix_micros("received_at") - F.unix_micros("measured_at")).alias("lag"),
+    ).withColumn("minute", F.floor(F.col("lag") / F.lit(60_000_000)))
+    days = F.col("lag") / F.lit(86_400_000_000.0)
+    minutes = rows.groupBy(*group, "minute").agg(
+        F.count("*").alias("n"), F.max(days).alias("longest"), F.count_if(days > 30).alias("late")
+    )
+    totals = minutes.groupBy(*group).agg(
+        F.sum("n").cast("long").alias("n_rows"),
+        F.max("longest").alias("max_lag_days"),
+        F.sum("late").cast("long").alias("n_late_30d"),
+    )
+    upto = Window.partitionBy(*group).orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = minutes.where("minute IS NOT NULL").select(
+        *group,
+        "minute",
+        (F.sum("n").over(upto) - F.col("n")).alias("before"),
+        F.col("n"),
+        F.sum("n").over(Window.partitionBy(*group)).alias("total"),
     )
-    return rows.groupBy("site_id", "month").agg(
-        F.count("*").cast("long").alias("n_rows"),
-        F.median("lag_days").cast("double").alias("median_lag_days"),
-        F.max("lag_days").alias("max_lag_days"),
-        F.count_if(F.col("lag_days") > 30).cast("long").alias("n_late_30d"),
+    low, high = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
+    middle = ranked.where((F.col("before") <= high) & (F.col("before") + F.col("n") > low)).drop("n")
+    place = F.row_number().over(Window.partitionBy(*group, "minute").orderBy("lag")) - 1 + F.col("before")
+    medians = (
+        rows.join(middle, [*group, "minute"])
+        .withColumn("place", place)
+        .where((F.col("place") == low) | (F.col("place") == high))
+        .groupBy(*group)
+        .agg(F.avg(days).alias("median_lag_days"))
     )
+    return totals.join(medians, group, "left").select(*group, "n_rows", "median_lag_days", "max_lag_days", "n_late_30d")
 
 
 def monthly_outcome_rate(deduped: DataFrame) -> DataFrame:

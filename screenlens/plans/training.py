@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from screenlens.operators import metrics as M
 from screenlens.operators import shapley as S
-from screenlens.operators.knn import knn_neighbours, knn_predict_numpy
+from screenlens.operators.knn import knn_neighbours
 from screenlens.operators.models import (
     MODEL_ORDER,
     as_saved_model,
@@ -32,8 +32,6 @@ from screenlens.sources import json_io
 from screenlens.sources.tables import screenings
 
 REPORT_ROWS = ["0", "1", "accuracy", "macro avg", "weighted avg"]
-# Largest train matrix (rows x features) held in one task to score mixed points by kNN.
-KNN_SCORER_MAX_CELLS = 50_000_000
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,22 +246,26 @@ def _background(train: DataFrame, cols: list[str]) -> np.ndarray:
     return np.array([[float(r[c]) for c in cols] for r in rows]).reshape(len(rows), len(cols))
 
 
-def winner_explainer(spark: SparkSession, out: str, name: str, train: DataFrame):
-    """(explainer, input columns, is_log_odds) for the saved model ``name``."""
+def winner_attributions(
+    spark: SparkSession, out: str, name: str, train: DataFrame, test: DataFrame
+) -> tuple[DataFrame, float, bool]:
+    """(class-1 attributions of every test row, base value, is_log_odds) of the saved model ``name``.
+
+    A kNN model has no formula, so its mixed rows are put to the vote by the blocked search.
+    """
     cols = view_inputs(name)
     bg = _background(train, cols)
     model = _winner_as_model(spark, out, name)
     if model is None:
-        n = train.count()
-        if n * len(cols) > KNN_SCORER_MAX_CELLS:
-            raise ValueError(f"{n} train rows exceed the in-task kNN scorer's bound")
-        rows = spark.read.parquet(f"{out}/models/knn/train_rows").orderBy(KEY).collect()
-        tx = np.array([[float(r[c]) for c in cols] for r in rows])
-        ty = np.array([float(r["label"]) for r in rows])
-        return S.CoalitionShapExplainer(knn_predict_numpy(tx, ty), bg), cols, False
-    if model.kind == "linear":
-        return S.linear_explainer(model, bg), cols, True
-    return S.tree_explainer(model, bg), cols, False
+        rows = spark.read.parquet(f"{out}/models/knn/train_rows")
+        base = knn_neighbours(S.background_rows(train, KEY), rows, KEY, cols).agg(F.avg("p1")).first()[0]
+
+        def vote(points: DataFrame, point: str) -> DataFrame:
+            return knn_neighbours(points, rows, KEY, cols, point=[point])
+
+        return S.explain_by_points(test, KEY, cols, bg, vote), base, False
+    explainer = S.linear_explainer(model, bg) if model.kind == "linear" else S.tree_explainer(model, bg)
+    return S.explain_rows(test, KEY, cols, explainer), explainer.base_value, model.kind == "linear"
 
 
 def explain_winner_shap(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -275,26 +277,12 @@ def explain_winner_shap(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     name = resolve_winner(spark, out)
     prep = prepared_dir(spark, data_dir, seed)
     train, test = read_prepared(spark, prep, "train"), read_prepared(spark, prep, "test")
-    explainer, cols, log_odds = winner_explainer(spark, out, name, train)
-    values = S.explain_rows(test, KEY, cols, explainer)
+    values, base_value, log_odds = winner_attributions(spark, out, name, train, test)
     values = values.withColumn("feature", F.regexp_replace("feature", "_scaled$", ""))
-    two = (S.with_classes_log_odds if log_odds else S.with_classes)(values, explainer.base_value)
+    two = (S.with_classes_log_odds if log_odds else S.with_classes)(values, base_value)
     shap_dir = f"{out}/shap/{name}"
     two.write.mode("overwrite").parquet(f"{shap_dir}/values")
     written = spark.read.parquet(f"{shap_dir}/values")
     S.shap_summary(written).coalesce(1).write.mode("overwrite").parquet(f"{shap_dir}/summary")
     S.shap_waterfall(written, KEY).write.mode("overwrite").parquet(f"{shap_dir}/waterfall")
     return written.select(KEY, "feature", "class", "feature_value", "shap_value", "base_value")
-
-
-def shap_knn(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Exact Shapley values of the 7-NN vote share for every test row, scaled view."""
-    out = trained_dir(spark, data_dir, seed)
-    prep = prepared_dir(spark, data_dir, seed)
-    train, test = read_prepared(spark, prep, "train"), read_prepared(spark, prep, "test")
-    explainer, cols, _ = winner_explainer(spark, out, "knn", train)
-    values = S.explain_rows(test, KEY, cols, explainer)
-    values = values.withColumn("feature", F.regexp_replace("feature", "_scaled$", ""))
-    return S.with_classes(values, explainer.base_value).select(
-        KEY, "feature", "class", "feature_value", "shap_value", "base_value"
-    )

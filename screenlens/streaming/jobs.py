@@ -5,8 +5,8 @@ replayed micro-batch cannot duplicate:
 
 * the ingest writes each micro-batch into its own ``batch_id=N`` partition with
   overwrite, so a batch replayed after a crash replaces what it wrote before;
-* request scoring keeps the seen request ids in the state store and appends to the
-  parquet file sink, whose commit log makes its output exactly-once;
+* request scoring keeps the seen requests in the state store and writes each batch's new
+  scores into its own partition;
 * the site profile keeps the seen screening ids and the per-site totals in the state
   store and writes each batch's updated totals into its own partition; the current
   table is the latest total of every site.
@@ -17,12 +17,10 @@ stopped between runs and restarted on the same folders at any point.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from screenlens.operators.ingest import OUTPUT_COLUMNS, accepted_rows, header_columns, parse_export_lines, rejected_lines
@@ -81,7 +79,8 @@ def ingest_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
 
     Header lines are recorded per batch; data lines are parsed as soon as their file's
     header has been seen, and lines still waiting for it are carried to the next batch
-    in ``pending``.  Each output goes to the batch's own partition.
+    in ``pending``.  Each output goes to the batch's own partition.  The quarantine also lists the
+    lines still without a header, in one partition that every batch replaces.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -101,6 +100,8 @@ def ingest_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
         rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{part}")
         parsed.unpersist()
         waiting.write.mode("overwrite").parquet(f"{out_dir}/pending/{part}")
+        headless = parse_export_lines(spark.read.parquet(f"{out_dir}/pending/{part}"), headers)
+        rejected_lines(headless).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id=-1")
 
     return step
 
@@ -126,16 +127,22 @@ def read_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 # Request scoring ----------------------------------------------------------------------
 
 
-def _first_submission(schema: StructType):
-    def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames)
-        state.update((True,))
-        yield rows if len(rows) == 1 else rows.iloc[[int(rows["submitted_at"].to_numpy().argmin())]]
+def _write_new_scores(model: SavedModel, out_dir: str) -> Callable[[DataFrame, int], None]:
+    def step(batch: DataFrame, batch_id: int) -> None:
+        p1 = model.p1()
+        scored = batch.where("first_batch = last_batch").select("request_id", "row.*").select(
+            "request_id",
+            "site_id",
+            "submitted_at",
+            F.lit(model.name).alias("model"),
+            (F.lit(1.0) - p1).alias("p0"),
+            p1.alias("p1"),
+        )
+        scored.withColumn("prediction", prediction_from_p1(F.col("p1"))).write.mode("overwrite").parquet(
+            f"{out_dir}/scored/batch_id={batch_id}"
+        )
 
-    return keep_first
+    return step
 
 
 def score_stream(
@@ -143,26 +150,24 @@ def score_stream(
 ) -> DataFrame:
     """Score each request once, at its first submission; returns the scored table so far.
 
-    The seen ids live in the state store, partitioned by request_id across the
-    shuffle partitions; a resubmission of a seen id produces nothing however late.
+    The state keeps every request's first submission and the times of the first and last
+    micro-batch that held it. A request is new where these are equal; a resubmission in a later
+    batch produces nothing however late.
     """
     requests = read_stream(spark, source, SCORING_REQUESTS, files_per_batch)
-    schema = requests.schema
-    first = requests.groupBy("request_id").applyInPandasWithState(
-        _first_submission(schema), schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    rest = [c for c in requests.columns if c != "request_id"]
+    seen = (
+        requests.withColumn("batch_time", F.current_timestamp())
+        .groupBy("request_id")
+        .agg(
+            F.min_by(F.struct(*rest), F.col("submitted_at")).alias("row"),
+            F.min("batch_time").alias("first_batch"),
+            F.max("batch_time").alias("last_batch"),
+        )
     )
-    p1 = model.p1()
-    scored = first.select(
-        "request_id",
-        "site_id",
-        "submitted_at",
-        F.lit(model.name).alias("model"),
-        (F.lit(1.0) - p1).alias("p0"),
-        p1.alias("p1"),
-    ).withColumn("prediction", prediction_from_p1(F.col("p1")))
-    writer = scored.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/scored")
+    writer = seen.writeStream.outputMode("update").foreachBatch(_write_new_scores(model, out_dir))
     run_available(writer, f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{out_dir}/scored")
+    return spark.read.parquet(f"{out_dir}/scored").drop("batch_id")
 
 
 # Site quality profile -----------------------------------------------------------------

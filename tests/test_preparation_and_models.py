@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from screenlens.operators.saved_models import load_saved_model
-from screenlens.plans import explain, fixed_models, prepare
+from screenlens.plans import explain, fixed_models, prepare, profile
 from screenlens.schema import FEATURES, SENTINEL_FEATURES
 
 
@@ -62,3 +62,17 @@ def test_tree_attributions_add_up_to_the_prediction(spark, small_dir):
     assert np.allclose((totals.s + totals.b).loc[per_row.index].to_numpy(), p1, atol=1e-9)
     unused = set(model.features) - model.used_features()
     assert (values[values.feature.isin(unused)].shap_value.abs() <= 1e-12).all()
+
+
+def test_arrival_lags_match_pandas(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        rows = prepare.dedupe_screenings_query(spark, folder).toPandas()
+        rows["month"] = rows.measured_at.dt.strftime("%Y-%m")
+        rows["lag"] = (rows.received_at - rows.measured_at) / pd.Timedelta(days=1)
+        expected = rows.groupby(["site_id", "month"]).lag.agg(["size", "median", "max", lambda x: (x > 30).sum()])
+        found = profile.arrival_lag_profile_query(spark, folder).toPandas()
+        found["month"] = found.month.map(lambda d: d.strftime("%Y-%m"))
+        found = found.set_index(["site_id", "month"]).loc[expected.index]
+        columns = ["n_rows", "median_lag_days", "max_lag_days", "n_late_30d"]
+        assert len(found) == len(expected)
+        assert np.allclose(found[columns].to_numpy(float), expected.to_numpy(float), atol=1e-9)

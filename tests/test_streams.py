@@ -31,6 +31,15 @@ def write_pieces(spark, frame: pd.DataFrame, schema, folder: str, n_pieces: int,
         os.utime(path, (stamp, stamp))
 
 
+def forget_last_commit(out: str) -> None:
+    """Leave the checkpoint as if the job stopped after writing a batch but before committing it."""
+    folder = f"{out}/_checkpoint/commits"
+    last = max(int(n) for n in os.listdir(folder) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{folder}/{name}"):
+            os.remove(f"{folder}/{name}")
+
+
 def same_rows(a, b) -> bool:
     cols = a.columns
     return a.exceptAll(b.select(*cols)).count() == 0 and b.select(*cols).exceptAll(a).count() == 0
@@ -56,12 +65,7 @@ def test_ingest_stream_replays_an_uncommitted_batch(spark, small_dir, tmp_path):
     source, out = str(tmp_path / "source"), str(tmp_path / "out")
     write_pieces(spark, lines, EXPORT_LINES, source, 3)
     jobs.ingest_stream(spark, source, out, files_per_batch=1)
-    # Forget the last commit, as if the job stopped after writing but before committing.
-    folder = f"{out}/_checkpoint/commits"
-    last = max(int(n) for n in os.listdir(folder) if n.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        if os.path.exists(f"{folder}/{name}"):
-            os.remove(f"{folder}/{name}")
+    forget_last_commit(out)
     streamed = jobs.ingest_stream(spark, source, out, files_per_batch=1)
     assert same_rows(streamed, ingest.ingest_export_files(spark, small_dir))
 
@@ -78,6 +82,9 @@ def test_score_stream_scores_each_request_once(spark, small_dir, tmp_path):
     batch = scoring.score_requests_saved(spark, small_dir)
     assert streamed.count() == streamed.select("request_id").distinct().count()
     assert same_rows(streamed, batch)
+    forget_last_commit(out)
+    replayed = jobs.score_stream(spark, source, model, out, files_per_batch=1).select(*scoring.SCORED_COLUMNS)
+    assert same_rows(replayed, batch)
 
 
 def test_profile_stream_counts_each_screening_once(spark, small_dir, tmp_path):
@@ -98,3 +105,15 @@ def test_ingest_stream_on_odd_tables(spark, odd_dir, tmp_path, n_pieces):
     write_pieces(spark, lines, EXPORT_LINES, source, n_pieces)
     streamed = jobs.ingest_stream(spark, source, out)
     assert same_rows(streamed, ingest.ingest_export_files(spark, odd_dir))
+
+
+def test_ingest_stream_quarantines_a_file_without_header(spark, small_dir, tmp_path):
+    lines = pd.read_parquet(f"{small_dir}/export_lines.parquet")
+    headless = lines[(lines.file_id != lines.file_id.min()) | (lines.line_no > 1)]
+    folder, out = str(tmp_path / "registry"), str(tmp_path / "out")
+    write_pieces(spark, headless, EXPORT_LINES, f"{folder}/export_lines.parquet", 2)
+    streamed = jobs.ingest_stream(spark, f"{folder}/export_lines.parquet", out, files_per_batch=1)
+    assert same_rows(streamed, ingest.ingest_export_files(spark, folder))
+    rejected = ingest.ingest_quarantine(spark, folder)
+    assert rejected.where("reason = 'no header'").count() > 0
+    assert same_rows(jobs.read_ingest_quarantine(spark, out), rejected)
