@@ -7,10 +7,11 @@ evaluations per shingle. Two sets agree on a value with the probability of their
 1. Documents with equal sets form a class; only its smallest document goes on.
 2. Bands of four sketch values put similar classes into common buckets. 32 bands miss a pair of
    similarity 0.75 with a probability under 1 in 100,000.
-3. Each member of a bucket is paired with few others, never with all: its head and its neighbours
-   in sketch order. Pairs are confirmed on their full shingle sets.
+3. Each member of a bucket is paired with the bucket's one or two heads, never with all members.
+   Pairs are confirmed on their full shingle sets.
 4. Confirmed links form components. Buckets that still hold several components pair them anew
-   through other heads, until a pass finds no new link.
+   through other heads, until a pass finds no new link or ``turns`` passes are done. A document
+   similar to only a few of a bucket's many members can miss them; more turns make that rarer.
 
 Defined cases: null, empty and blank texts have an empty set and are linked with nothing; texts with
 fewer than five words have one shingle, their whole sequence; rows without a doc_id are left out,
