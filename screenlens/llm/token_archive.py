@@ -22,20 +22,21 @@ of any length are kept whole, spread over as many blocks as they need.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from screenlens.llm.bpe import RecentStore
 from screenlens.llm.folders import new_folder, read_range, write_whole
 
 LANES = 32
@@ -45,6 +46,9 @@ LOW = np.uint64(1 << 31)  # a coder's state stays in [2 ** 31, 2 ** 63)
 WORD = np.uint64(32)
 HEADER = struct.Struct("<8q")  # ids, documents, symbols, scale, blocks, steps a block, words, unused
 NO_ID = np.iinfo(np.int64).min
+SPACE = "\u0120"  # how byte-level vocabularies write a space
+PORTION = 1 << 24  # bytes of text encoded at once
+READ_TASKS = 20_000
 
 
 def frequencies(counts: np.ndarray) -> tuple[np.ndarray, int]:
@@ -57,12 +61,15 @@ def frequencies(counts: np.ndarray) -> tuple[np.ndarray, int]:
 
 def pack(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray) -> bytes:
     """One segment: the ids of whole documents or parts of them."""
-    symbols, coded = np.unique(ids, return_inverse=True)
-    freq, scale = frequencies(np.bincount(coded))
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    freq, scale = frequencies(counts[symbols])
+    code = np.zeros(len(counts), np.int32)
+    code[symbols] = np.arange(len(symbols))
     blocks = -(-len(ids) // BLOCK_IDS)
     steps = -(-len(ids) // (blocks * LANES))
-    grid = np.full(blocks * steps * LANES, np.argmax(freq), np.int64)
-    grid[: len(ids)] = coded
+    grid = np.full(blocks * steps * LANES, np.argmax(freq), np.int32)
+    grid[: len(ids)] = code[ids]
     # rows: steps; columns: the lanes of all blocks, so one numpy call moves every coder on
     grid = grid.reshape(blocks, steps, LANES).transpose(1, 0, 2).reshape(steps, -1)
     freq = freq.astype(np.uint64)
@@ -138,40 +145,72 @@ def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class IdEncoder:
-    """Encodes texts with a byte-level tokenizer file and keeps the ids of recent words.
+    """Encodes texts with a byte-level tokenizer file, every distinct word of a batch once.
 
     Such a tokenizer never joins a space that stands before another character to what precedes it,
-    so a text can be cut there. The library encodes each new piece once; texts that hold the string
-    of an added token go to it whole.
+    so a text can be cut there. Arrow cuts the texts into words and numbers the distinct ones, the
+    library encodes these in a row, and numpy puts the ids of all texts together. Texts with a run
+    of white space or the string of an added token go to the library whole.
     """
 
-    odd_space = regex.compile(r" (?=\s)")
-    cut = regex.compile(r" (?=\S)")
+    white = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
-        self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.seen = RecentStore()
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit integers."""
-        if any(t in text for t in self.added):
-            return self._ids(text)
-        first, *rest = self.cut.split(text) if self.odd_space.search(text) else text.split(" ")
-        out, seen = [self._ids(first)], self.seen
-        for piece in rest:
-            found = seen.new.get(piece)
-            if found is None:
-                found = seen.get(piece)
-                if found is None:
-                    found = self._ids(" " + piece)
-                    if len(piece) <= 100:
-                        seen.put(piece, found)
-            out.append(found)
-        return b"".join(out)
+        added = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.whole = "|".join([f" {self.white}", rf"{self.white} \z", *map(re.escape, added)])
+        vocabulary = self.library.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[i for t, i in vocabulary.items() if t.startswith(SPACE)]] = True
+
+    def _ids(self, text: str) -> list[int]:
+        # one text a call: a batch would start more threads than the task has cores
+        return self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with the end id after it, and how many each text has."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, self.whole)
+        words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        first = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
+        later = np.ones(len(words.flatten()), bool)
+        later[first] = False
+        # the empty word, a space at a text's end, comes first: there it can't touch other white space
+        numbered = pa.concat_arrays([pa.array([""]), words.flatten().filter(pa.array(later))]).dictionary_encode()
+        listed = numbered.dictionary.to_pylist()
+        joined = (" " + " ".join(listed[k : k + 500]) for k in range(0, len(listed), 500))
+        distinct = np.concatenate([np.array(self._ids(some), "<u4") for some in joined])
+        starts = np.flatnonzero(self.opens_word[distinct])
+        if len(starts) != len(listed):
+            raise ValueError("the tokenizer doesn't start every word with a token of its own")
+        # no space stands before a text's first word, so it has an entry of its own, and so has the end id
+        openings = [*map(self._ids, pc.if_else(whole, texts, pc.list_element(words, 0)).to_pylist()), [end_id]]
+        ids = np.concatenate([distinct, np.fromiter(chain.from_iterable(openings), "<u4")])
+        size = np.concatenate([np.diff(starts, append=len(distinct)), np.fromiter(map(len, openings), np.int64)]).astype(np.int32)
+        entry = np.empty(len(later), np.int32)
+        entry[later] = numbered.indices.to_numpy()[1:]
+        entry[first] = len(starts) + np.arange(len(texts))
+        entry = np.insert(entry, [*first[1:], len(entry)], len(size) - 1)
+        start, sizes = np.cumsum(size, dtype=np.int32) - size, size[entry]
+        ends = np.cumsum(sizes, dtype=np.int32)
+        at = np.repeat(start[entry] - ends + sizes, sizes)
+        at += np.arange(len(at), dtype=np.int32)
+        return ids[at], np.diff(ends[entry == len(size) - 1].astype(np.int64), prepend=0)
+
+
+def steps(total: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut a running total where it passes another ``most``: the first row of each part and the one after it."""
+    cuts = (np.flatnonzero(np.diff(total // most)) + 1).tolist()
+    return pairwise([0, *cuts, len(total)])
+
+
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches where their texts pass another ``PORTION`` bytes."""
+    for batch in batches:
+        if batch.num_rows:
+            size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+            for start, end in steps(np.cumsum(size, dtype=np.int64), PORTION):
+                yield batch.slice(start, end - start)
 
 
 @lru_cache(maxsize=2)
@@ -187,31 +226,32 @@ def write_archive(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = id_encoder(tokenizer_file), struct.pack("<I", end_id)
+        encoder = id_encoder(tokenizer_file)
         number = TaskContext.get().partitionId()
         address, made = f"{folder}/part-{number:06d}.ids", []
 
         def segments() -> Iterator[bytes]:
-            parts, doc_ids, lengths, size, at = [], [], [], 0, 0
+            parts, size, at = [], 0, 0
 
             def packed() -> bytes:
                 nonlocal at, size
-                data = pack(np.frombuffer(b"".join(parts), "<u4"), np.array(doc_ids), np.array(lengths))
+                data = pack(*map(np.concatenate, zip(*parts, strict=True)))
                 made.append((at, len(data), size))
                 at += len(data)
-                parts.clear(), doc_ids.clear(), lengths.clear()
+                parts.clear()
                 size = 0
                 return data
 
-            for batch in batches:
-                for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                    ids = encoder.encode(text.as_py() or "") + end
-                    parts.append(ids)
-                    doc_ids.append(NO_ID if doc_id.as_py() is None else doc_id.as_py())
-                    lengths.append(len(ids) // 4)
-                    size += len(ids) // 4
-                    if size >= SEGMENT_IDS:
+            for batch in portions(batches):
+                ids, lengths = encoder.encode(batch.column("text"), end_id)
+                doc_ids = pc.fill_null(batch.column("doc_id"), NO_ID).to_numpy()
+                ends = np.cumsum(lengths)
+                for start, end in steps(ends, SEGMENT_IDS):
+                    some = ids[ends[start] - lengths[start] : ends[end - 1]]
+                    if parts and size + len(some) > SEGMENT_IDS:
                         yield packed()
+                    parts.append((some, doc_ids[start:end], lengths[start:end]))
+                    size += len(some)
             if parts:
                 yield packed()
 
@@ -232,7 +272,7 @@ def write_archive(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
 def read_archive(segments: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids_crc32``.
 
-    Every segment is decoded by a task of its own.
+    Segments are spread over up to ``READ_TASKS`` tasks, each of which decodes one segment at a time.
     """
     before = Window.orderBy("file_no", "segment_no").rowsBetween(Window.unboundedPreceding, -1)
     placed = segments.withColumn("before", F.coalesce(F.sum("n_ids").over(before), F.lit(0).cast("long")))
@@ -249,7 +289,8 @@ def read_archive(segments: DataFrame) -> DataFrame:
                     [pa.array(doc_ids, mask=doc_ids == NO_ID), starts + row["before"], lengths, sums], schema=schema
                 )
 
-    return placed.repartition(F.col("file_no"), F.col("segment_no")).mapInArrow(
+    # a number of its own keeps Spark from joining these few, small rows into one task
+    return placed.repartition(min(READ_TASKS, max(1, segments.count()))).mapInArrow(
         decode, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
 

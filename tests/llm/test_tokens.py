@@ -25,7 +25,9 @@ def texts() -> list[str | None]:
     rng = random.Random(5)
     letters = "abcdehinorst   \n\té'1.,ßΣİ\x1c\u0085 🤦"
     made = ["".join(rng.choice(letters) for _ in range(rng.randrange(120))) for _ in range(400)]
-    return [None, "", "  ", "x<|endoftext|>  y", "a   b \n ", "zz" * 3000, *made]
+    gaps = [" "] * 9 + ["\n", "\n\n", "\t", "\u3000"]
+    prose = ["".join(rng.choice(gaps) + rng.choice(["ab", "é1", "don't", "x,", ""]) for _ in range(9)) for _ in range(900)]
+    return [None, "", "  ", "x<|endoftext|>  y", "a   b \n ", "x\n ", "\nx y", "zz" * 3000, *made, *prose]
 
 
 def test_codec_equals_the_library(spark, texts):
