@@ -4,7 +4,8 @@ A window is as many words as an item has. Its fingerprint is 64 bits: per bit, t
 of plus or minus one. Fingerprints lie in eight byte-wide tables that also hold every value one bit
 away. Two fingerprints within ``RADIUS`` = 15 bits differ by at most one bit in some byte, so the
 tables miss none of them. Candidates are confirmed by the weighted similarity of their five-word
-shingles, where a shingle that several items share weighs less.
+shingles, where a shingle that several items share weighs less. Sharing is counted over the different
+texts of all items, so neither a repeated item nor the split into blocks changes a verdict.
 
 A window without any shingle of an item has similarity 0, so only windows around shared shingles get
 a fingerprint.
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenlens.llm.folders import new_folder
 from screenlens.llm.hashing import mix, shingle_hashes, text_groups, word_hashes
 
 SIZE = 5
@@ -51,13 +53,15 @@ def fingerprints(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
 class ItemIndex:
     """The items of one block: shingles with weights, and fingerprints in byte tables by window length."""
 
-    def __init__(self, item_ids: list[int], texts: list[str | None]):
+    def __init__(self, item_ids: list[int], texts: list[str | None], shared: np.ndarray, owners: np.ndarray):
+        """``shared`` has the shingles that several items own, and ``owners`` how many do."""
         words, first = word_hashes(pa.array(texts, pa.string()))
         shingles, begins = shingle_hashes(words, first, SIZE)
         self.item_ids = item_ids
         self.sets = [np.unique(shingles[a:b]) for a, b in zip(begins[:-1], begins[1:], strict=True)]
-        self.shingles, owners = np.unique(np.concatenate([*self.sets, np.empty(0, np.uint64)]), return_counts=True)
-        self.weights = 1 / owners
+        self.shingles = np.unique(np.concatenate([*self.sets, np.empty(0, np.uint64)]))
+        self.weights = np.ones(len(self.shingles))
+        self.weights[np.searchsorted(self.shingles, shared)] = 1 / owners
         self.marks = np.zeros(1 << 20, bool)  # by the shingles' upper 20 bits, to pass over most others
         self.marks[self.shingles >> np.uint64(44)] = True
         self.by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
@@ -120,6 +124,28 @@ class ItemIndex:
         return found
 
 
+def _shared_shingles(items: DataFrame) -> DataFrame:
+    """Per ``block``, its shingles that items of several different texts own, in any block, and the number of these texts."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in text_groups(batch.column("text")):
+                part = batch.slice(start, end - start)
+                words, first = word_hashes(part.column("text"))
+                shingles, begins = shingle_hashes(words, first, SIZE)
+                # equal words in equal order make equal texts, whatever their case and spacing
+                texts = [mix(words[a:b] + np.arange(b - a, dtype=np.uint64)).sum(dtype=np.uint64) for a, b in zip(first[:-1], first[1:], strict=True)]
+                each = np.repeat(np.arange(part.num_rows), np.diff(begins))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("block").take(pa.array(each)), pa.array(np.array(texts, np.uint64)[each].view(np.int64)), pa.array(shingles.view(np.int64))],
+                    ["block", "words", "shingle"],
+                )
+
+    owned = items.select("block", "text").mapInArrow(split, "block long, words long, shingle long").distinct()
+    owners = owned.groupBy("shingle").agg(F.countDistinct("words").alias("owners")).where("owners > 1")
+    return owned.select("block", "shingle").distinct().join(owners, "shingle")
+
+
 def benchmark_matches(
     docs: DataFrame, items: DataFrame, least: float = 0.75, block_items: int = 10_000
 ) -> DataFrame:
@@ -130,10 +156,16 @@ def benchmark_matches(
     numbered = items.select(F.col("item_id").cast("long").alias("item_id"), "text").withColumn(
         "block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     )
+    folder = new_folder(spark, "benchmark")
+    _shared_shingles(numbered).write.parquet(folder)
+    common = spark.read.parquet(folder)
     found = None
     for block in range(blocks):
         own = numbered.where(F.col("block") == block).toPandas()
-        shared = spark.sparkContext.broadcast((own["item_id"].tolist(), own["text"].tolist()))
+        several = common.where(F.col("block") == block).toPandas()
+        shared = spark.sparkContext.broadcast(
+            (own["item_id"].tolist(), own["text"].tolist(), several["shingle"].to_numpy(np.int64).view(np.uint64), several["owners"].to_numpy(np.int64))
+        )
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(*shared.value)

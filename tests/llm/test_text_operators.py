@@ -133,6 +133,20 @@ def test_benchmark_items_are_found_whole_and_slightly_changed(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {*((k, k) for k in range(10)), (20, 25), (23, 51)}
 
 
+def test_repeated_items_and_blocks_leave_the_similarity_as_it_is(spark):
+    text = [f"w{k}" for k in range(40)]
+    changed = " ".join([*text[:20], "other", *text[21:]])
+    items = [(1, " ".join(text)), (2, " ".join(text)), (3, " ".join(text[:10])), *((k, f"filler {k} of this made up list") for k in range(4, 30))]
+    docs = spark.createDataFrame([(7, changed)], "doc_id long, text string")
+    frame = spark.createDataFrame(items, "item_id long, text string")
+    found = [
+        {r.item_id: round(r.similarity, 9) for r in decontaminate.benchmark_matches(docs, frame, 0.7, block_items=n).collect()}
+        for n in (100, 3)
+    ]
+    # six shingles belong to two different texts and weigh half; 31 of 41 are common
+    assert found[0] == found[1] == {1: round(28 / 38, 9), 2: round(28 / 38, 9), 3: 1.0}
+
+
 def test_repeated_windows():
     rng = np.random.default_rng(3)
     for _ in range(500):
