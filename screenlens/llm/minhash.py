@@ -10,8 +10,11 @@ evaluations per shingle. Two sets agree on a value with the probability of their
 3. Each member of a bucket is paired with the bucket's one or two heads, never with all members.
    Pairs are confirmed on their full shingle sets.
 4. Confirmed links form components. Buckets that still hold several components pair them anew
-   through other heads, until a pass finds no new link or ``turns`` passes are done. A document
-   similar to only a few of a bucket's many members can miss them; more turns make that rarer.
+   through other heads, until a pass finds no new link or ``turns`` passes are done. This joins most
+   of a large family at a low price.
+5. Members of buckets that are still mixed are searched exactly. Each set is ordered from rare to
+   common shingles. Two similar sets have their first common shingle near the start of both, so only
+   sets that share such a shingle are paired, and every such pair of two components is confirmed.
 
 Defined cases: null, empty and blank texts have an empty set and are linked with nothing; texts with
 fewer than five words have one shingle, their whole sequence; rows without a doc_id are left out,
@@ -21,11 +24,12 @@ as nothing could refer to them; other columns aren't read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlens.llm.components import connected_components
@@ -34,6 +38,8 @@ from screenlens.llm.hashing import mix, shingle_hashes, text_groups, word_hashes
 
 HASHES, ROWS = 64, 4
 BANDS = 2 * HASHES // ROWS
+BINS = 22  #: bits of a shingle that choose its counter
+_SIZES = np.unique((1.1 ** np.arange(300)).astype(np.int64))  # where classes of set sizes begin
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -129,6 +135,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("u", "v", "a", "b").mapInArrow(confirm, "u long, v long")
 
 
+def _placed(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of all buckets (``key``, ``id``) with their component ``comp``."""
+    return buckets.join(components.withColumnRenamed("u", "id"), "id", "left").select(
+        "key", "id", F.coalesce("v", "id").alias("comp")
+    )
+
+
 def _paired(members: DataFrame, turn: int) -> DataFrame:
     """Pairs of bucket members in different components, at most two per member.
 
@@ -154,30 +167,104 @@ def _paired(members: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75, turns: int = 4) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` (the component's first)."""
-    spark = docs.sparkSession
-    folder = new_folder(spark, "near-duplicates")
-    sketches(docs).write.parquet(f"{folder}/sketches")
-    known = spark.read.parquet(f"{folder}/sketches")
-    full = known.where("n_shingles > 0")
-    classes = full.groupBy("d1", "d2").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n"))
-    heads = full.join(classes, (full.doc_id == classes.class_id), "left_semi")
-    keys = heads.select(F.col("doc_id").alias("id"), F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    keys.join(shared, "key", "left_semi").write.parquet(f"{folder}/buckets")
-    buckets = spark.read.parquet(f"{folder}/buckets")
-    _shingle_sets(docs, buckets.select("id").distinct()).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many sets have a shingle, by its upper bits; shingles with equal upper bits are counted together."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+            bins, n = np.unique(hashes >> np.uint64(64 - BINS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(bins.astype(np.int64)), pa.array(n)], ["bin", "n"])
+
+    several = sets.mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    counts = np.ones(1 << BINS, np.int32)
+    counts[several["bin"].to_numpy()] = np.minimum(several["n"].to_numpy(), (1 << 31) - 1)
+    return counts
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which a set (``id``, ``comp``, ``shingles``) can meet a similar one.
 
+    ``rest`` counts the set's shingles from this one on, in the order from rare to common. Two sets
+    whose first common shingle this is have at most ``rest`` shingles in common. A set is listed once
+    as the ``shorter`` of a pair, under the class of its own size, and as the longer one under the
+    classes of all sizes that are still similar enough.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(_shingle_counts(sets))
+
+    def listed(hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        counts = shared.value[hashes >> np.uint64(64 - BINS)]
+        order = np.lexsort((hashes, counts))
+        n = len(hashes)
+        rest = n - np.arange(n)
+        longest = np.minimum(n, rest * (100 + percent) // percent - n)  # the largest shorter partner
+        least = -(-percent * n // 100)
+        at = np.flatnonzero((longest >= least) & (counts[order] > 1))
+        low = np.searchsorted(_SIZES, least, "right")
+        classes = np.searchsorted(_SIZES, longest[at], "right") - low + 1
+        size = np.arange(classes.sum()) - np.repeat(np.cumsum(classes) - classes, classes) + low
+        own = at[longest[at] == n]
+        at = np.concatenate((own, np.repeat(at, classes)))
+        size = np.concatenate((np.full(len(own), np.searchsorted(_SIZES, n, "right")), size))
+        return hashes[order[at]].view(np.int64), size, rest[at], np.arange(len(at)) < len(own)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 500):
+                rows = batch.slice(low, 500)
+                sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")]
+                parts = [listed(x) for x in sets]
+                each = np.repeat(np.arange(len(parts)), [len(x[0]) for x in parts])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)]
+                    + [pa.array(np.array([len(x) for x in sets])[each]), *(rows.column(c).take(pa.array(each)) for c in ("id", "comp"))],
+                    ["shingle", "size", "rest", "shorter", "n", "id", "comp"],
+                )
+
+    return sets.mapInArrow(rare, "shingle long, size long, rest long, shorter boolean, n long, id long, comp long")
+
+
+def _remaining_pairs(rare: DataFrame, percent: int, share: int = 1000) -> DataFrame:
+    """All pairs (``u``, ``v``) of different components that can be similar enough.
+
+    Most members of a large group are in one component by now. They are paired with the group's other
+    members, not with each other, and dealt out in shares.
+    """
+    groups = (
+        rare.groupBy("shingle", "size", "comp")
+        .agg(F.count("*").alias("n"))
+        .groupBy("shingle", "size")
+        .agg(F.max_by("comp", "n").alias("main"), F.count("*").alias("comps"), F.sum("n").alias("members"))
+        .where("comps > 1")
+        .select("shingle", "size", "main", F.floor(F.col("members") / share).alias("last"))
+    )
+    rows = rare.join(groups, ["shingle", "size"]).withColumn("is_main", F.col("comp") == F.col("main"))
+    one, every = F.array(F.pmod(F.xxhash64("id"), F.col("last") + 1)), F.sequence(F.lit(0).cast("long"), "last")
+    key = ["shingle", "size", "with_main", "part"]
+    shorter = (
+        rows.where("shorter")
+        .withColumnRenamed("is_main", "with_main")
+        .select(*key[:3], F.explode(F.when(F.col("with_main"), one).otherwise(every)).alias("part"), F.struct("id", "comp", "n", "rest").alias("a"))
+    )
+    longer = (
+        rows.where("NOT shorter")
+        .withColumn("with_main", F.explode(F.when(F.col("is_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+        .select(*key[:3], F.explode(F.when(F.col("with_main"), every).otherwise(one)).alias("part"), F.struct("id", "comp", "n", "rest").alias("b"))
+    )
+    enough = F.least("a.rest", "b.rest") * (100 + percent) >= percent * (F.col("a.n") + F.col("b.n"))
+    alike = [F.col(f"s.{c}") == F.col(f"l.{c}") for c in key]
+    met = shorter.alias("s").join(longer.alias("l"), [*alike, F.col("a.comp") != F.col("b.comp"), F.col("a.n") <= F.col("b.n"), enough])
+    return met.select(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v")).distinct()
+
+
+def _linked(buckets: DataFrame, sets: DataFrame, folder: str, percent: int, turns: int) -> DataFrame:
+    """The components (``u``, and its smallest member ``v``) of all bucket members that are similar enough."""
+    spark = buckets.sparkSession
     links = spark.createDataFrame([], "u long, v long")
     tried = links
     components = links
     for turn in range(turns):
-        members = buckets.join(components.withColumnRenamed("u", "id"), "id", "left").select(
-            "key", "id", F.coalesce("v", "id").alias("comp")
-        )
-        _paired(members, turn).join(tried, ["u", "v"], "left_anti").write.parquet(f"{folder}/pairs-{turn}")
+        _paired(_placed(buckets, components), turn).join(tried, ["u", "v"], "left_anti").write.parquet(f"{folder}/pairs-{turn}")
         pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
         _confirmed(pairs, sets, percent).write.parquet(f"{folder}/links-{turn}")
         new = spark.read.parquet(f"{folder}/links-{turn}")
@@ -187,6 +274,48 @@ def near_duplicates(docs: DataFrame, percent: int = 75, turns: int = 4) -> DataF
         links = links.unionAll(new)
         components = connected_components(links)
 
+    members = _placed(buckets, components)
+    mixed = members.groupBy("key").agg(F.min("comp").alias("c1"), F.max("comp").alias("c2")).where("c1 <> c2")
+    left = members.join(mixed, "key", "left_semi").select("id", "comp").distinct()
+    sets.join(left, "id").write.parquet(f"{folder}/left")
+    _rare_shingles(spark.read.parquet(f"{folder}/left"), percent).write.parquet(f"{folder}/rare")
+    pairs = _remaining_pairs(spark.read.parquet(f"{folder}/rare"), percent).join(tried, ["u", "v"], "left_anti")
+    _confirmed(pairs, sets, percent).write.parquet(f"{folder}/links-left")
+    new = spark.read.parquet(f"{folder}/links-left")
+    if not new.isEmpty():
+        components = connected_components(links.unionAll(new))
+    return components
+
+
+@contextmanager
+def _small_batches(spark: SparkSession, most: str = "8m") -> Iterator[None]:
+    """Hand rows to Python in batches of few bytes, as rows with shingle sets differ much in size."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def near_duplicates(docs: DataFrame, percent: int = 75, turns: int = 4) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` (the component's first)."""
+    spark = docs.sparkSession
+    folder = new_folder(spark, "near-duplicates")
+    sketches(docs).write.parquet(f"{folder}/sketches")
+    known = spark.read.parquet(f"{folder}/sketches")
+    full = known.where("n_shingles > 0")
+    classes = full.groupBy("d1", "d2").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n"))
+    heads = full.join(classes, (full.doc_id == classes.class_id), "left_semi")
+    keys = heads.select(F.col("doc_id").alias("id"), F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    keys.join(shared, "key", "left_semi").write.parquet(f"{folder}/buckets")
+    buckets = spark.read.parquet(f"{folder}/buckets")
+    with _small_batches(spark):
+        _shingle_sets(docs, buckets.select("id").distinct()).write.parquet(f"{folder}/sets")
+        components = _linked(buckets, spark.read.parquet(f"{folder}/sets"), folder, percent, turns)
+
     by_class = classes.select("d1", "d2", "class_id").join(
         components.withColumnRenamed("u", "class_id"), "class_id", "left"
     )

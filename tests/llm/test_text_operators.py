@@ -117,6 +117,17 @@ def test_near_duplicates_are_the_components_of_similar_sets(docs, texts):
     assert found == {i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
 
 
+def test_near_copies_within_a_large_family_find_each_other(spark):
+    # Made-up documents on one template: 0.70 similar across the family, 0.77 within each pair.
+    template = " ".join(f"t{k}" for k in range(169))
+    rows = [
+        (i, " ".join([template, *(f"pair{i // 2}-{k}" for k in range(9)), *(f"own{i}-{k}" for k in range(26))]))
+        for i in range(2000)
+    ]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(2000)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 40).selectExpr("id AS u", "id + 1 AS v").unionByName(spark.sql("SELECT 90L u, 95L v"))
     found = {r.u: r.v for r in connected_components(edges).collect()}
