@@ -1,6 +1,6 @@
 """Find benchmark items inside documents by SimHash over item-sized windows.
 
-A window is as many words as an item has. Its fingerprint is 64 bits: per bit, the sum over its words
+A window is as many words as an item has, or the whole document if that is shorter. Its fingerprint is 64 bits: per bit, the sum over its words
 of plus or minus one. Fingerprints lie in eight byte-wide tables that also hold every value one bit
 away. Two fingerprints within ``RADIUS`` = 15 bits differ by at most one bit in some byte, so the
 tables miss none of them. Candidates are confirmed by the weighted similarity of their five-word
@@ -94,8 +94,7 @@ class ItemIndex:
         found: dict[int, float] = {}
         by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for length, (own, prints, table) in self.by_length.items():
-            if length > len(words):
-                continue
+            span = min(length, len(words))
             size = min(SIZE, length)
             if size not in by_size:
                 shingles, _ = shingle_hashes(words, np.array([0, len(words)]), size)
@@ -103,21 +102,21 @@ class ItemIndex:
             shingles, shared = by_size[size]
             if not len(shared):
                 continue
-            near = np.zeros(len(words) - length + 2, np.int64)
-            np.add.at(near, np.maximum(0, shared - length + size), 1)
-            np.add.at(near, np.minimum(shared, len(words) - length) + 1, -1)
+            near = np.zeros(len(words) - span + 2, np.int64)
+            np.add.at(near, np.maximum(0, shared - span + size), 1)
+            np.add.at(near, np.minimum(shared, len(words) - span) + 1, -1)
             starts = np.flatnonzero(np.cumsum(near)[:-1])
             if not len(starts):
                 continue
             low = int(starts[0])
-            seen = fingerprints(words[low : starts[-1] + length], starts - low, length)
+            seen = fingerprints(words[low : starts[-1] + span], starts - low, span)
             hit = np.zeros((len(starts), len(own)), bool)
             for byte in range(8):
                 hit |= table[byte, seen[:, byte]]
             w, k = np.nonzero(hit)
             near = np.bitwise_count(seen[w] ^ prints[k]).sum(axis=1) <= RADIUS
             for start, item in zip(starts[w[near]].tolist(), own[k[near]].tolist(), strict=True):
-                score = self.similarity(item, np.unique(shingles[start : start + length - size + 1]))
+                score = self.similarity(item, np.unique(shingles[start : start + span - size + 1]))
                 if score >= least:
                     item_id = self.item_ids[item]
                     found[item_id] = max(score, found.get(item_id, 0.0))

@@ -144,6 +144,13 @@ def test_benchmark_items_are_found_whole_and_slightly_changed(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {*((k, k) for k in range(10)), (20, 25), (23, 51)}
 
 
+def test_a_document_shorter_than_the_item_is_compared_whole(spark):
+    text = [f"w{k}" for k in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(text[:-1])), (2, " ".join(text[2:-2])), (3, " ".join(text[:20])), (4, "w1 w2")], "doc_id long, text string")
+    found = decontaminate.benchmark_matches(docs, spark.createDataFrame([(5, " ".join(text))], "item_id long, text string"))
+    assert {r.doc_id: round(r.similarity, 9) for r in found.collect()} == {1: round(35 / 36, 9), 2: round(32 / 36, 9)}
+
+
 def test_repeated_items_and_blocks_leave_the_similarity_as_it_is(spark):
     text = [f"w{k}" for k in range(40)]
     changed = " ".join([*text[:20], "other", *text[21:]])
