@@ -1,7 +1,8 @@
 """Drop lines that too large a share of a host's pages contain.
 
 Pages are grouped by host. A line's ratio is the number of the host's pages that contain it over
-all pages of the host; pages with the same text count as one page. Lines above the ratio are site
+all pages of the host. Pages with the same text count as one page, or copies of one page would make
+all its lines boilerplate and lose their whole text. Lines above the ratio are site
 boilerplate and go from every page of that host; the same line stays on hosts where it is rare.
 
 Counts aggregate before the shuffle, so a host with a third of all pages spreads over all tasks.
@@ -30,7 +31,7 @@ def _keys(text: Column) -> Column:
 
 
 def boilerplate_lines(
-    pages: DataFrame, host: str, text: str = "text", max_ratio: float = 0.1, min_pages: int = 5
+    pages: DataFrame, host: str, text: str = "text", max_ratio: float = 0.1, min_pages: int = 2
 ) -> DataFrame:
     """Per host, the keys of its boilerplate lines: ``host``, ``line_keys``."""
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -66,7 +67,7 @@ def _judged(pages: DataFrame, host: str, text: str, max_ratio: float, min_pages:
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, host: str, text: str = "text", max_ratio: float = 0.1, min_pages: int = 5
+    pages: DataFrame, host: str, text: str = "text", max_ratio: float = 0.1, min_pages: int = 2
 ) -> DataFrame:
     """All pages in the columns they came with, their text without the host's boilerplate lines."""
     judged = _judged(pages, host, text, max_ratio, min_pages).withColumn("left", F.array_join("left", "\n"))
@@ -74,7 +75,7 @@ def drop_boilerplate_lines(
     return judged.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in pages.columns])
 
 
-def line_report(docs: DataFrame, host: str = "source", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def line_report(docs: DataFrame, host: str = "source", max_ratio: float = 0.1, min_pages: int = 2) -> DataFrame:
     """Per document: ``doc_id``, ``n_lines``, ``n_dropped`` and the text that is left."""
     return _judged(docs, host, "text", max_ratio, min_pages).select(
         "doc.doc_id",

@@ -102,6 +102,12 @@ def test_line_dedup_is_relative_to_the_host(spark):
     assert left == {**{k: f"own {k}\n" for k in range(20)}, 99: "menu\nx", 100: ""}
 
 
+def test_line_dedup_covers_small_hosts(spark):
+    pages = spark.createDataFrame([(k, "small", f"menu\nown {k}") for k in range(4)], "doc_id long, source string, text string")
+    left = {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(pages, "source").collect()}
+    assert left == {k: f"own {k}" for k in range(4)}
+
+
 def test_near_duplicates_are_the_components_of_similar_sets(docs, texts):
     sets = {i: _shingles(t) for i, t in texts}
     component = {i: i for i in sets}
