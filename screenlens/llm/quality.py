@@ -31,7 +31,8 @@ BOILERPLATE = (
 class QualityRules:
     """Thresholds of the line and document rules.
 
-    A line fails when it holds a boilerplate phrase, at least one separator (``|``, ``>``, ``»``) per
+    A line fails when it holds at least one boilerplate phrase per ``words_per_phrase`` words, so that
+    prose may mention one, at least one separator (``|``, ``>``, ``»``) per
     ``words_per_separator`` words, at least one symbol or shouted mark per ``words_per_symbol`` words
     (in lines of more than two words), or under ``short_line_words`` words without closing
     punctuation.
@@ -42,6 +43,7 @@ class QualityRules:
     words_per_separator: int = 3
     words_per_symbol: int = 4
     short_line_words: int = 4
+    words_per_phrase: int = 20
     max_lost_share: float = 0.5
     boilerplate: str = BOILERPLATE
 
@@ -66,7 +68,10 @@ def _fails(line: Column, rules: QualityRules) -> Column:
         (line["separators"] * rules.words_per_separator >= line["n"])
         | ((line["n"] > 2) & (line["marks"] * rules.words_per_symbol >= line["n"]))
         | ((line["n"] < rules.short_line_words) & ~F.rlike(line["line"], F.lit(r"[.!?…:;\"'”»)\]]\s*$")))
-        | F.rlike(line["line"], F.lit(rules.boilerplate))
+        | (
+            F.rlike(line["line"], F.lit(rules.boilerplate))
+            & (F.regexp_count(line["line"], F.lit(rules.boilerplate)) * rules.words_per_phrase >= line["n"])
+        )
     )
 
 

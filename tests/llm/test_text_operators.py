@@ -95,6 +95,12 @@ def test_quality_drops_bad_lines_and_mostly_bad_documents(spark):
     assert {r.doc_id: r.text for r in kept} == {1: good, 3: good}
 
 
+def test_quality_keeps_prose_that_mentions_a_phrase(spark):
+    article = " ".join(f"plain{k}" for k in range(60)) + " and cookies."
+    docs = spark.createDataFrame([(1, article + "\nThis site uses cookies to work."), (2, article)], "doc_id long, text string")
+    assert [r.text for r in quality.keep_good_documents(docs).collect()] == [article] * 2
+
+
 def test_line_dedup_is_relative_to_the_host(spark):
     rows = [(k, "big", f"menu\nown {k}\n") for k in range(20)] + [(99, "small", "menu\nx"), (100, None, None)]
     pages = spark.createDataFrame(rows, "doc_id long, source string, text string")
