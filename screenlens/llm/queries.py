@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from screenlens.llm import (
     bpe,
+    collocations,
     decontaminate,
+    filter_audit,
     line_dedup,
     minhash,
+    neighbours,
     quality,
     substring_dedup,
     token_archive,
@@ -79,3 +82,19 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of the rest."""
     left = substring_dedup.drop_repeated_strings(table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocation_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best collocations of two or three words in every language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes, by language, in every order of the filters."""
+    docs, failing = filter_audit.text_failures(table(spark, data_dir, "documents"))
+    return filter_audit.audit(docs, failing, table(spark, data_dir, "labels"))
