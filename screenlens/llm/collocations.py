@@ -133,7 +133,7 @@ def phrase_counts(docs: DataFrame, longest: int, allowed: np.ndarray, counted: n
             langs = batch.column("lang").dictionary_encode()
             for code, lang in enumerate(langs.dictionary.to_pylist()):
                 texts = batch.column("text").filter(pc.equal(langs.indices, code))
-                for start, end in text_groups(texts, 1 << 23):
+                for start, end in text_groups(texts):
                     yield from count(lang, texts.slice(start, end - start))
 
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(count_all, COUNTS)
