@@ -1,21 +1,22 @@
 """Approximate nearest neighbours by largest inner product, found by counting collisions.
 
 Every vector is projected on ``PROJECTIONS`` random lines. A block of vectors keeps one sorted array of
-projections per line. A query opens a window around its own projection in each array; a vector
-collides with it once for every window that it stands in. Windows for a larger radius contain those
-for a smaller one, so the same arrays serve all radii, and growing a window only counts what is new.
+projections per line, and each vector's place in every array. A query opens a window around its own
+projection in each array; a vector collides with it once for every window that holds its place. The
+arrays serve windows of any radius, so a larger radius needs no new hashing.
 
-1. The radius grows step by step until at least k vectors collide in ``needed`` windows. These are verified.
-2. The k-th best of them bounds the distance of the true neighbours. The windows grow to this radius
-   once more, and all vectors that now collide often enough are verified. One within the radius
-   collides in each window with a known probability, whatever the data, which sets ``needed``.
+1. The radius grows step by step until at least k vectors collide in ``needed`` windows. These are
+   verified.
+2. The k-th best of them bounds the distance of the true neighbours. The windows take this radius, and
+   all vectors that now collide often enough are verified. One within the radius collides in each
+   window with a known probability, whatever the data, which sets ``needed``.
 
 Largest inner product becomes least distance when all vectors get the norm of the longest, by one more
 dimension for stored vectors and by scaling for queries. Scores are exact: products are added in double
 precision in the order of the dimensions, so equal vectors tie.
 
 Stored vectors and queries meet in blocks of bounded size. This work grows with the product of both
-counts; a fixed query set makes it linear.
+counts; a query set of fixed size makes it linear.
 
 Defined cases: vectors that are null, zero or hold a null or non-finite component take no part, nor do
 rows without an id. Shorter vectors end in zeros. An id that repeats counts once, with its least
@@ -35,7 +36,7 @@ PROJECTIONS = 128
 WIDTH = 1.5  #: half a window, in standard deviations of the projected distance at the current radius
 GROWTH = 1.25  #: from one radius to the next
 MARGIN = 0.7  #: standard deviations by which a true neighbour may have fewer collisions than expected
-STORED_ROWS, QUERY_ROWS = 1 << 15, 1 << 14  #: the largest blocks
+STORED_ROWS, QUERY_ROWS = 60_000, 1 << 14  #: the largest blocks, about
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -78,13 +79,19 @@ class SortedProjections:
         # one array after the other, each moved beyond the last, so that one search serves all
         self.shift = 4 * (1 + np.abs(projected).max()) * np.arange(PROJECTIONS)
         self.sorted = (np.take_along_axis(projected, order, axis=1) + self.shift[:, None]).ravel()
-        self.order = order.ravel()
-        self.begins = np.arange(PROJECTIONS) * len(ids)
+        self.places = np.empty(order.shape, np.uint16 if len(ids) < 1 << 16 else np.uint32)
+        np.put_along_axis(self.places, order, np.arange(len(ids), dtype=self.places.dtype)[None], axis=1)
+        self.radius = longest / 4
 
-    def _window(self, centre: np.ndarray, half: float) -> tuple[np.ndarray, np.ndarray]:
-        """Where the window around the query begins and ends in every sorted array."""
+    def _collisions(self, centre: np.ndarray, half: float) -> np.ndarray:
+        """In how many windows around the query each vector stands."""
         ends = np.searchsorted(self.sorted, (centre + self.shift - half, centre + self.shift + half))
-        return tuple(np.clip(ends, self.begins, self.begins + len(self.ids)))
+        first, end = np.clip(ends - np.arange(PROJECTIONS) * len(self.ids), 0, len(self.ids))
+        total = np.zeros(len(self.ids), np.uint8)
+        for places, begin, size in zip(self.places, *(x.astype(self.places.dtype) for x in (first, end - first)), strict=True):
+            # places before the window wrap around to large numbers
+            total += (places - begin < size).view(np.uint8)
+        return total
 
     def _scores(self, query: np.ndarray, at: np.ndarray) -> np.ndarray:
         total = np.zeros(len(at))
@@ -93,41 +100,31 @@ class SortedProjections:
         return total
 
     def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k nearest vectors found, best first."""
+        """Ids and scores of the k nearest vectors found, best first.
+
+        The search starts a step below the radius that the last query needed.
+        """
         norm = math.sqrt((query**2).sum())
         centre = np.append(query * (self.longest / norm), 0.0) @ self.lines
-        collisions = np.zeros(len(self.ids), np.int64)
-        low = high = self._window(centre, 0.0)[0]
-        verified = np.empty(0, np.int64)
-        scores = np.empty(0)
-        radius, last = self.longest / 4, False
+        radius, last = self.radius / GROWTH, False
         while True:
-            left, right = self._window(centre, WIDTH * radius)
-            met = [self.order[a:b] for a, b in zip(left, low, strict=True)]
-            met += [self.order[a:b] for a, b in zip(high, right, strict=True)]
-            collisions += np.bincount(np.concatenate(met), minlength=len(collisions))
-            low, high = left, right
-            # two points on spheres of the longest norm are at most twice that norm apart
+            # two points on a sphere are at most twice its radius apart
             everything = radius >= 2 * self.longest
-            found = np.ones(len(self.ids), bool) if everything else collisions >= _needed()
-            found[verified] = False
-            found &= self.ids != query_id
-            new = np.flatnonzero(found)
-            verified, scores = np.append(verified, new), np.append(scores, self._scores(query, new))
-            if last or everything:
-                best = np.lexsort((self.ids[verified], -scores))[:k]
-                return self.ids[verified[best]], scores[best]
-            if len(verified) >= k:
-                bound = np.partition(scores, -k)[-k]
-                needed = math.sqrt(max(0.0, 2 * self.longest**2 - 2 * bound * self.longest / norm))
-                radius, last = max(radius, needed), True
-            else:
+            found = np.ones(len(self.ids), bool) if everything else self._collisions(centre, WIDTH * radius) >= _needed()
+            at = np.flatnonzero(found & (self.ids != query_id))
+            if len(at) < k and not everything:
                 radius *= GROWTH
-
-
-def _blocks(rows: int, most: int, parallel: int) -> int:
-    """Blocks of bounded size; more of them where a small table should keep all cores busy."""
-    return max(1, -(-rows // most), min(parallel, rows // 2000))
+                continue
+            scores = self._scores(query, at)
+            if not last and not everything:
+                bound = math.sqrt(max(0.0, 2 * self.longest**2 - 2 * np.partition(scores, -k)[-k] * self.longest / norm))
+                last = True
+                if bound > radius:
+                    radius = bound
+                    continue
+            self.radius = max(radius, self.longest / 100)
+            best = np.lexsort((self.ids[at], -scores))[:k]
+            return self.ids[at[best]], scores[best]
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -145,8 +142,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     about = rows.agg(F.count("*"), F.count_if("q"), F.max(F.size("vector")), F.max(squares)).first()
     n, n_queries, dimensions, longest = about[0], about[1], about[2] or 1, math.sqrt(about[3] or 0.0)
-    stored_blocks = _blocks(n, STORED_ROWS, 4 * spark.sparkContext.defaultParallelism)
-    query_blocks = _blocks(n_queries, QUERY_ROWS, 1)
+    stored_blocks = max(1, -(-n // STORED_ROWS))
+    # few stored blocks need more query blocks to keep all cores busy
+    query_blocks = max(-(-n_queries // QUERY_ROWS), -(-2 * spark.sparkContext.defaultParallelism // stored_blocks))
 
     def search(keys: tuple, queries: pa.Table, stored: pa.Table) -> pa.Table:
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
