@@ -7,14 +7,13 @@ evaluations per shingle. Two sets agree on a value with the probability of their
 1. Documents with equal sets form a class; only its smallest document goes on.
 2. Bands of four sketch values put similar classes into common buckets. 32 bands miss a pair of
    similarity 0.75 with a probability under 1 in 100,000.
-3. Each member of a bucket is paired with the bucket's one or two heads, never with all members.
-   Pairs are confirmed on their full shingle sets.
-4. Confirmed links form components. Buckets that still hold several components pair them anew
-   through other heads, until a pass finds no new link or ``turns`` passes are done. This joins most
-   of a large family at a low price.
-5. Members of buckets that are still mixed are searched exactly. Each set is ordered from rare to
-   common shingles. Two similar sets have their first common shingle near the start of both, so only
-   sets that share such a shingle are paired, and every such pair of two components is confirmed.
+3. Each document is paired with one other: of the smallest documents of its buckets, the one it meets
+   in most buckets. Pairs are confirmed on their full shingle sets and form components. This joins
+   most of a large family at the price of one pair a member.
+4. Members of buckets that still hold several components are searched exactly. Each set is ordered
+   from rare to common shingles. Two similar sets have their first common shingle near the start of
+   both, so only sets that share such a shingle are paired, and every such pair of two components is
+   confirmed.
 
 Defined cases: null, empty and blank texts have an empty set and are linked with nothing; texts with
 fewer than five words have one shingle, their whole sequence; rows without a doc_id are left out,
@@ -24,16 +23,15 @@ as nothing could refer to them; other columns aren't read.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.llm.components import connected_components
-from screenlens.llm.folders import PACKED, new_folder, pack_texts
+from screenlens.llm.folders import PACKED, new_folder, pack_texts, small_batches
 from screenlens.llm.hashing import mix, shingle_hashes, text_groups, word_hashes
 
 HASHES, ROWS = 64, 4
@@ -142,29 +140,11 @@ def _placed(buckets: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _paired(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of bucket members in different components, at most two per member.
-
-    ``members`` has ``key``, ``id`` and ``comp``. In the first turn a bucket's head is its smallest
-    document. Later it has two, drawn by hashes that change with the bucket and the turn: any member,
-    and a member of any component, which is often a document that the large component still lacks.
-    """
-    rank = F.col("id") if turn == 0 else F.xxhash64("key", "id", F.lit(turn))
-    rank_of_component = F.struct(F.xxhash64("key", "comp", F.lit(turn)), rank)
-    heads = members.groupBy("key").agg(
-        F.min_by(F.struct("id", "comp"), rank).alias("least"),
-        F.max_by(F.struct("id", "comp"), rank_of_component).alias("most"),
-        F.min("comp").alias("c1"),
-        F.max("comp").alias("c2"),
-    )
-    mixed = members.join(heads.where("c1 <> c2").select("key", "least", "most"), "key")
-    ends = F.array("least") if turn == 0 else F.array("least", "most")
-    return (
-        mixed.select("id", "comp", F.explode(ends).alias("head"))
-        .where("comp <> head.comp")
-        .select(F.least("id", "head.id").alias("u"), F.greatest("id", "head.id").alias("v"))
-        .distinct()
-    )
+def _paired_with_heads(buckets: DataFrame) -> DataFrame:
+    """One pair (``u``, ``v``) per document: the head of a bucket, its smallest document, that it meets most often."""
+    heads = buckets.groupBy("key").agg(F.min("id").alias("head"))
+    met = buckets.join(heads, "key").where("id <> head").groupBy("id", "head").agg(F.count("*").alias("n"))
+    return met.groupBy(F.col("id").alias("v")).agg(F.max_by("head", F.struct("n", -F.col("head"))).alias("u")).select("u", "v")
 
 
 def _shingle_counts(sets: DataFrame) -> np.ndarray:
@@ -257,49 +237,27 @@ def _remaining_pairs(rare: DataFrame, percent: int, share: int = 1000) -> DataFr
     return met.select(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v")).distinct()
 
 
-def _linked(buckets: DataFrame, sets: DataFrame, folder: str, percent: int, turns: int) -> DataFrame:
+def _linked(buckets: DataFrame, sets: DataFrame, folder: str, percent: int) -> DataFrame:
     """The components (``u``, and its smallest member ``v``) of all bucket members that are similar enough."""
     spark = buckets.sparkSession
-    links = spark.createDataFrame([], "u long, v long")
-    tried = links
-    components = links
-    for turn in range(turns):
-        _paired(_placed(buckets, components), turn).join(tried, ["u", "v"], "left_anti").write.parquet(f"{folder}/pairs-{turn}")
-        pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
-        _confirmed(pairs, sets, percent).write.parquet(f"{folder}/links-{turn}")
-        new = spark.read.parquet(f"{folder}/links-{turn}")
-        if new.isEmpty():
-            break
-        tried = tried.unionAll(pairs)
-        links = links.unionAll(new)
-        components = connected_components(links)
 
+    def confirmed(name: str, pairs: DataFrame) -> DataFrame:
+        pairs.write.parquet(f"{folder}/{name}-pairs")
+        _confirmed(spark.read.parquet(f"{folder}/{name}-pairs"), sets, percent).write.parquet(f"{folder}/{name}-links")
+        return spark.read.parquet(f"{folder}/{name}-links")
+
+    links = confirmed("head", _paired_with_heads(buckets))
+    components = connected_components(links)
     members = _placed(buckets, components)
     mixed = members.groupBy("key").agg(F.min("comp").alias("c1"), F.max("comp").alias("c2")).where("c1 <> c2")
     left = members.join(mixed, "key", "left_semi").select("id", "comp").distinct()
     sets.join(left, "id").write.parquet(f"{folder}/left")
     _rare_shingles(spark.read.parquet(f"{folder}/left"), percent).write.parquet(f"{folder}/rare")
-    pairs = _remaining_pairs(spark.read.parquet(f"{folder}/rare"), percent).join(tried, ["u", "v"], "left_anti")
-    _confirmed(pairs, sets, percent).write.parquet(f"{folder}/links-left")
-    new = spark.read.parquet(f"{folder}/links-left")
-    if not new.isEmpty():
-        components = connected_components(links.unionAll(new))
-    return components
-
-
-@contextmanager
-def _small_batches(spark: SparkSession, most: str = "8m") -> Iterator[None]:
-    """Hand rows to Python in batches of few bytes, as rows with shingle sets differ much in size."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, most)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
-def near_duplicates(docs: DataFrame, percent: int = 75, turns: int = 4) -> DataFrame:
+    more = confirmed("left", _remaining_pairs(spark.read.parquet(f"{folder}/rare"), percent))
+    return components if more.isEmpty() else connected_components(links.unionAll(more))
+
+
+def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` (the component's first)."""
     spark = docs.sparkSession
     folder = new_folder(spark, "near-duplicates")
@@ -312,9 +270,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, turns: int = 4) -> DataF
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     keys.join(shared, "key", "left_semi").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
-    with _small_batches(spark):
+    with small_batches(spark):
         _shingle_sets(docs, buckets.select("id").distinct()).write.parquet(f"{folder}/sets")
-        components = _linked(buckets, spark.read.parquet(f"{folder}/sets"), folder, percent, turns)
+        components = _linked(buckets, spark.read.parquet(f"{folder}/sets"), folder, percent)
 
     by_class = classes.select("d1", "d2", "class_id").join(
         components.withColumnRenamed("u", "class_id"), "class_id", "left"
