@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenlens.llm.folders import new_folder
+from screenlens.llm.folders import new_folder, small_batches
 from screenlens.llm.hashing import BASE, mix, text_bytes, text_groups, word_hashes
 
 BITS = 27  #: the bitmap of proposed phrases has 2 ** BITS bits, 16 MB
@@ -171,7 +171,7 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, one_in: int = 10) -> DataFrame:
+def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, one_in: int = 20) -> DataFrame:
     """Exact counts (``COUNTS``) of all phrases up to ``longest`` words that occur at least ``least`` times.
 
     The phrase without words counts all words of its language. One document in ``one_in`` is in the sample.
@@ -181,7 +181,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, one_in:
 
     def counted(name: str, parts: DataFrame, least: int) -> DataFrame:
         total = parts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-        total.where(F.col("n") >= least).write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            total.where(F.col("n") >= least).write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     everything = np.full(1 << (BITS - 3), 255, np.uint8)
