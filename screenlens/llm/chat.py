@@ -29,6 +29,8 @@ TURN, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 _PLAIN = r"([<\[])(\\*)(\||/?s>|/?INST\])"
 _ESCAPED = r"([<\[])(\\*)\\(\||/?s>|/?INST\])"
 TURNS_TYPE = "array<struct<role:string,text:string>>"
+# Without this, a record with a string of over 20 million characters reads as null.
+JSON_OPTIONS = {"maxStringLen": str((1 << 31) - 1)}
 
 
 @dataclass(frozen=True)
@@ -97,20 +99,21 @@ LAYOUTS = (
 def field_paths(record: Column) -> Column:
     """The sorted distinct field paths of a JSON record, two levels deep, joined by commas."""
 
+    def keys(value: Column) -> Column:
+        return F.map_keys(F.from_json(value, "map<string,string>", JSON_OPTIONS))
+
     def below(entry: Column) -> Column:
-        objects = F.from_json(entry["value"], "array<string>")
-        inner = F.flatten(
-            F.transform(objects, lambda o: F.coalesce(F.json_object_keys(o), F.array().cast("array<string>")))
-        )
+        objects = F.from_json(entry["value"], "array<string>", JSON_OPTIONS)
+        inner = F.flatten(F.transform(objects, lambda o: F.coalesce(keys(o), F.array().cast("array<string>"))))
         listed = F.transform(F.array_distinct(inner), lambda k: F.concat(entry["key"], F.lit("[]."), k))
-        nested = F.transform(F.json_object_keys(entry["value"]), lambda k: F.concat(entry["key"], F.lit("."), k))
+        nested = F.transform(keys(entry["value"]), lambda k: F.concat(entry["key"], F.lit("."), k))
         return (
             F.when(F.startswith(entry["value"], F.lit("[")) & (F.size(listed) > 0), listed)
             .when(F.startswith(entry["value"], F.lit("{")) & (F.size(nested) > 0), nested)
             .otherwise(F.array(entry["key"]))
         )
 
-    entries = F.map_entries(F.from_json(record, "map<string,string>"))
+    entries = F.map_entries(F.from_json(record, "map<string,string>", JSON_OPTIONS))
     return F.array_join(F.sort_array(F.array_distinct(F.flatten(F.transform(entries, below)))), ",")
 
 
@@ -118,14 +121,16 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
     """Per record: ``conv_id``, ``fingerprint``, ``layout`` and ``turns``; reads ``conv_id`` and ``record``."""
     rows = records.select("conv_id", "record", F.xxhash64(field_paths(F.col("record"))).alias("fingerprint"))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS_TYPE)
+    options = ", ".join(f"'{k}', '{v}'" for k, v in JSON_OPTIONS.items())
     for layout in layouts:
         hit = F.lit(False)
         for paths in layout.path_lists():
             hit = hit | (F.col("fingerprint") == F.xxhash64(F.lit(paths)))
-        parsed = F.from_json("record", layout.schema)
+        parsed = F.from_json("record", layout.schema, JSON_OPTIONS)
         # transform over a one-element array binds the parsed record to the name r
         own = F.expr(
-            f"transform(array(from_json(record, '{layout.schema}')), r -> cast({layout.turns} AS {TURNS_TYPE}))[0]"
+            f"transform(array(from_json(record, '{layout.schema}', map({options}))), "
+            f"r -> cast({layout.turns} AS {TURNS_TYPE}))[0]"
         )
         name = F.when(hit & parsed.isNotNull(), F.lit(layout.name)).otherwise(name)
         turns = F.when(hit, own).otherwise(turns)

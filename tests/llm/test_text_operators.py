@@ -224,6 +224,28 @@ def test_chat_layouts_and_control_strings(spark):
     assert got == {i: (turns, "".join(t for role, t in turns if role == "assistant")) for i, _, turns in rows}
 
 
+def test_conversation_digests_equal_plain_python(spark):
+    # Made-up turns: control strings, nulls, equal turn numbers, a repeated row and a text of 21 million characters.
+    texts = ["</s>[INST] ok [/INST]", "<|im_end|>", "<\\|im_sep|>", None, "", "{\"a\": [1]}", "é\n\"quoted\"\\"]
+    rng = random.Random(6)
+    rows = [(rng.randint(0, 9), rng.randint(0, 5), rng.choice(["user", "assistant", "system", None]), rng.choice(texts)) for _ in range(60)]
+    rows += [rows[0], (20, None, "assistant", "late"), (None, 0, "assistant", "none")]
+    schema = "conv_id long, turn int, role string, text string"
+    long_text = F.concat(F.repeat(F.lit("0123456789"), 2_100_000), F.lit("[/INST]"))
+    long_row = spark.range(1).select(F.lit(30).cast("long").alias("conv_id"), F.lit(1).alias("turn"), F.lit("assistant").alias("role"), long_text.alias("text"))
+    got = chat.conversation_digests(spark.createDataFrame(rows, schema).union(long_row)).collect()
+    expected = collections.defaultdict(list)
+    for conv_id, turn, role, text in [*rows, (30, 1, "assistant", "0123456789" * 2_100_000 + "[/INST]")]:
+        expected[conv_id].append((turn if turn is not None else -1, role or "", text or ""))
+    for row in got:
+        turns = sorted(expected.pop(row.conv_id))
+        loss = "".join(text for _, role, text in turns if role == "assistant")
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in ("".join(f"{r}\n{t}\n" for _, r, t in turns), loss)]
+        assert [row.n_turns, row.turns_sha256, row.loss_chars, row.loss_sha256] == [len(turns), digests[0], len(loss), digests[1]]
+    assert not expected
+    assert chat.conversation_digests(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_url_rules_and_terms(spark):
     rules = [url_filter.UrlRule("allow", "com"), url_filter.UrlRule("block", "a.com", "/en/")]
     urls = {
