@@ -18,7 +18,9 @@ The rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenlens.schema import DOUBLE_FEATURES, EXPORT_HEADER, FEATURES, LABEL
@@ -130,3 +132,43 @@ def file_counts(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
+
+
+# Folders of files ---------------------------------------------------------------------
+
+
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every ``.csv`` file in a folder and its subfolders, as Spark splits the files.
+
+    ``file`` is the file's path, ``start`` where the split that holds the line begins, and ``at`` grows
+    along the lines of a split without gaps. Only a newline ends a line. A missing folder is an error.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return reader.option("lineSep", "\n").text(folder).select(
+        path.alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_id, line_no, line) with lines counted from 1 in each file, however it was split.
+
+    ``lines`` is what :func:`folder_lines` returned, written and read again so that ``at`` is fixed. The
+    lines of each split are counted; a line's number is its place in its split after those before it.
+    """
+    splits = lines.groupBy("file", "start").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1
+    offsets = splits.select("file", "start", before.alias("before"))
+    return lines.join(offsets, ["file", "start"]).select(
+        F.col("file").alias("file_id"), (F.col("at") + F.col("before")).cast("int").alias("line_no"), "line"
+    )
+
+
+def relative_path(path: Column, folder: str) -> Column:
+    """The part of a file's path below ``folder``, however each of them names the storage."""
+    inner = re.sub(r"^file:/+", "/", folder).rstrip("/") + "/"
+    return F.substr(path, F.locate(inner, path) + len(inner))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenlens.functions.columns import safe_div
+from screenlens.operators.statistics import running_totals
 
 
 def binary_metrics(pred: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
@@ -114,3 +115,37 @@ def pick_best(metrics: DataFrame, order_col: str = "model_order") -> DataFrame:
     """Mark is_best on the highest f1_score, the lower order on ties (exactly one row)."""
     w = Window.orderBy(F.desc_nulls_last("f1_score"), order_col)
     return metrics.withColumn("is_best", F.row_number().over(w) == 1)
+
+
+def threshold_table(scored: DataFrame, by: Sequence[str] = ("model",), digits: int = 9) -> DataFrame:
+    """What every possible threshold on ``p1`` catches, highest threshold first, per group.
+
+    Rows at or above the threshold are predicted 1. Scores are rounded to ``digits`` decimals and counted
+    first, so the running counts go over distinct scores. ``auc`` is the share of pairs of a positive and
+    a negative row in which the positive scores higher, ties counting half; null without both classes.
+    """
+    by = list(by)
+    counts = scored.groupBy(*by, F.round("p1", digits).alias("threshold")).agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg")
+    )
+    # 4,096 equal ranges of the score, the highest first
+    part = F.floor((F.lit(1.0) - F.col("threshold")) * 4096)
+    sums = {"tp": F.col("pos"), "fp": F.col("neg"), "position": F.lit(1)}
+    running = running_totals(counts, by, part, [F.desc("threshold")], sums)
+    # a negative row loses to the positives above it and ties with those beside it
+    lost = F.col("neg") * (F.lit(2) * F.col("tp") - F.col("pos"))
+    whole = running.groupBy(*by).agg(
+        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"), F.sum(lost.cast("decimal(38,0)")).alias("halves")
+    )
+    auc = F.try_divide(F.col("halves").cast("double"), F.lit(2.0) * F.col("n_pos") * F.col("n_neg"))
+    return running.join(whole.withColumn("auc", auc), by).select(
+        *by,
+        F.col("position").cast("int").alias("position"),
+        "threshold",
+        "tp",
+        "fp",
+        safe_div(F.col("tp"), F.col("n_pos")).alias("recall"),
+        safe_div(F.col("fp"), F.col("n_neg")).alias("false_positive_rate"),
+        safe_div(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+        "auc",
+    )

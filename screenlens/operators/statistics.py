@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenlens.schema import FEATURES, scaled
@@ -38,7 +38,26 @@ def ranked_counts(counts: DataFrame) -> DataFrame:
     return counts.withColumn("cum", F.sum("count").over(upto)).withColumn("n", F.sum("count").over(whole))
 
 
-def value_at_rank(rank: F.Column) -> F.Column:
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], part: Column, order: Sequence[Column], totals: dict[str, Column]
+) -> DataFrame:
+    """Add running sums over all rows of each key, in order, the row itself included.
+
+    ``part`` numbers ranges of the order, ascending. Each range is summed on its own and starts from
+    what the ranges before it add up to, so no task sees more than one range of a key.
+    """
+    keys = list(keys)
+    rows = rows.withColumn("_part", part)
+    sums = rows.groupBy(*keys, "_part").agg(*[F.sum(c).alias(f"_{name}") for name, c in totals.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(*keys, "_part", *[F.coalesce(F.sum(f"_{n}").over(earlier), F.lit(0)).alias(f"_{n}") for n in totals])
+    within = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = rows.join(before, [*keys, "_part"])
+    summed = {name: F.sum(c).over(within) + F.col(f"_{name}") for name, c in totals.items()}
+    return joined.withColumns(summed).drop("_part", *[f"_{name}" for name in totals])
+
+
+def value_at_rank(rank: Column) -> Column:
     """Aggregate: the value at 1-based rank ``rank`` of a ranked count table."""
     return F.min(F.when(F.col("cum") >= rank, F.col("value")))
 

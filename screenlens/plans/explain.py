@@ -19,7 +19,7 @@ from screenlens.plans.fixed_models import split_rows
 from screenlens.plans.prepare import deduped_screenings
 from screenlens.schema import FEATURES, KEY, scaled
 from screenlens.session import input_mark, saved_table, work_dir
-from screenlens.sources.tables import read_table, sites
+from screenlens.sources.tables import sites, table_address
 
 SHAP_COLUMNS = [KEY, "feature", "class", "feature_value", "shap_value", "base_value"]
 
@@ -179,7 +179,7 @@ def explain_all_rows_resumable(
     explainer = S.tree_explainer(m, bg)
     base = explainer.base_value
     names = ("screenings", "preprocessors", "model_terms", "model_nodes")
-    mark = input_mark(*(read_table(spark, data_dir, name) for name in names))
+    mark = input_mark(spark, *(table_address(data_dir, name) for name in names))
     out_dir = work_dir(spark, f"explain-all-{model}-{n_pieces}-{mark}", data_dir)
 
     def explain(rows: DataFrame) -> DataFrame:
@@ -212,6 +212,6 @@ def shap_by_site(spark: SparkSession, data_dir: str, model: str = "fixed_forest"
     order = Window.partitionBy("site_id").orderBy(F.desc("mean_abs_shap"), "feature")
     codes = sites(spark, data_dir).select("site_id", "site_code")
     ranked = g.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.join(F.broadcast(codes), "site_id", "left").select(
+    return ranked.join(codes, "site_id", "left").select(
         "site_id", "site_code", "feature", "n_rows", "mean_abs_shap", "mean_shap", "rank"
     )

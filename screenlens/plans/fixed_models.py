@@ -106,3 +106,8 @@ def site_model_metrics(spark: SparkSession, data_dir: str, models: Sequence[str]
         "model", "site_id", "site_code", F.col("n_rows").cast("long").alias("n_rows"), "n_positive",
         "accuracy", "precision", "recall", "f1_score",
     )
+
+
+def roc_thresholds(spark: SparkSession, data_dir: str, models: Sequence[str] = FIXED_MODELS) -> DataFrame:
+    """Hits and false alarms of each model at every possible threshold on the test rows, with its AUC."""
+    return M.threshold_table(scored_test_rows(spark, data_dir, models))

@@ -12,8 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlens.operators.ingest import OUTPUT_COLUMNS, accepted_rows, file_counts, parse_export_lines, rejected_lines
-from screenlens.session import work_dir
+from screenlens.operators.ingest import (
+    OUTPUT_COLUMNS,
+    accepted_rows,
+    file_counts,
+    folder_lines,
+    number_lines,
+    parse_export_lines,
+    rejected_lines,
+    relative_path,
+)
+from screenlens.session import new_version, publish, published, work_dir
 from screenlens.sources.tables import read_table
 
 INGEST_COLUMNS = ["file_id", "line_no", *OUTPUT_COLUMNS]
@@ -63,3 +72,28 @@ def export_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the export lines and return the accepted and rejected count of every file."""
     run_ingest(spark, data_dir)
     return ingest_file_counts(spark, data_dir)
+
+
+def ingest_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed screening rows of every ``.csv`` file below ``folder``, each with its file and line.
+
+    The rules are those of :func:`ingest_export_files`. Accepted rows, rejected lines with their reason
+    and the counts per file are written as tables of one version, published when all are complete; see
+    :func:`csv_folder_tables`. Files whose name begins with a dot or an underscore are left out.
+    """
+    out = new_version(work_dir(spark, "ingest-folder", folder))
+    folder_lines(spark, folder).write.parquet(f"{out}/lines")
+    parse_export_lines(number_lines(spark.read.parquet(f"{out}/lines"))).write.parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed").withColumn("file_id", relative_path(F.col("file_id"), folder))
+    for name, rows in (("accepted", accepted_rows), ("quarantine", rejected_lines), ("file_counts", file_counts)):
+        rows(parsed).withColumnRenamed("file_id", "file_path").write.parquet(f"{out}/{name}")
+    publish(spark, out)
+    return csv_folder_tables(spark, folder)["accepted"]
+
+
+def csv_folder_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables that the last complete ingest of ``folder`` wrote: accepted, quarantine and file_counts."""
+    out = published(spark, work_dir(spark, "ingest-folder", folder))
+    if out is None:
+        raise ValueError(f"{folder} has not been ingested")
+    return {name: spark.read.parquet(f"{out}/{name}") for name in ("accepted", "quarantine", "file_counts")}

@@ -24,8 +24,8 @@ from screenlens.operators.statistics import (
     statistics_frame,
 )
 from screenlens.schema import FEATURES, KEY, LABEL, SENTINEL_FEATURES, scaled
-from screenlens.session import input_mark, saved_table, work_dir
-from screenlens.sources.tables import screenings
+from screenlens.session import input_mark, new_version, publish, published, work_dir
+from screenlens.sources.tables import screenings, table_address
 
 PREPARED_COLUMNS = [KEY, "split", *FEATURES, *[scaled(f) for f in FEATURES], "label"]
 
@@ -116,13 +116,22 @@ def read_prepared(spark: SparkSession, out_dir: str, split: str | None = None) -
     return df.select(*PREPARED_COLUMNS)
 
 
+def _prepared_base(spark: SparkSession, data_dir: str, seed: int) -> str:
+    mark = input_mark(spark, table_address(data_dir, "screenings"))
+    return work_dir(spark, f"prepare-seed{seed}-{mark}", data_dir)
+
+
+def prepare_and_publish(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
+    """Run the preprocessing job into a new version and publish it; returns its folder."""
+    out = new_version(_prepared_base(spark, data_dir, seed))
+    run_prepare(deduped_screenings(spark, data_dir), out, seed)
+    publish(spark, out)
+    return out
+
+
 def prepared_dir(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
     """The folder of the processed tables for ``data_dir``; prepares them when absent."""
-    out = work_dir(spark, f"prepare-seed{seed}-{input_mark(screenings(spark, data_dir))}", data_dir)
-    # the report is written last
-    if saved_table(spark, f"{out}/report") is None:
-        run_prepare(deduped_screenings(spark, data_dir), out, seed)
-    return out
+    return published(spark, _prepared_base(spark, data_dir, seed)) or prepare_and_publish(spark, data_dir, seed)
 
 
 # Queries over (spark, data_dir) -------------------------------------------------------
@@ -182,6 +191,5 @@ def standardize_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_training_tables_query(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Run the preprocessing job into the session's work folder; return the processed table."""
-    out = work_dir(spark, f"prepare-seed{seed}", data_dir)
-    return run_prepare(deduped_screenings(spark, data_dir), out, seed)
+    """Run the preprocessing job, publish its output for later jobs and return the processed table."""
+    return read_prepared(spark, prepare_and_publish(spark, data_dir, seed))

@@ -27,9 +27,9 @@ from screenlens.operators.models import (
 from screenlens.operators.saved_models import SavedModel
 from screenlens.plans.prepare import deduped_screenings, prepared_dir, read_prepared, run_prepare
 from screenlens.schema import FEATURES, KEY, scaled
-from screenlens.session import input_mark, saved_table, work_dir
+from screenlens.session import input_mark, new_version, publish, published, work_dir
 from screenlens.sources import json_io
-from screenlens.sources.tables import screenings
+from screenlens.sources.tables import table_address
 
 REPORT_ROWS = ["0", "1", "accuracy", "macro avg", "weighted avg"]
 
@@ -73,6 +73,14 @@ def score_saved(spark: SparkSession, name: str, path: str, rows: DataFrame) -> D
     return score_pipeline(PipelineModel.load(path), rows, [KEY])
 
 
+def fit_and_score(name: str, train: DataFrame, test: DataFrame, seed: int = 42) -> tuple:
+    """The fitted pipeline (None for kNN, whose model is its train rows) and its scores of ``test``."""
+    if name == "knn":
+        return None, knn_scores(_knn_view(test), _knn_view(train)).select(KEY, "p1", "prediction")
+    fitted = fit_pipeline(train, name, seed=seed)
+    return fitted, score_pipeline(fitted, test, [KEY])
+
+
 def run_training(spark: SparkSession, prep_dir: str, out_dir: str, seed: int = 42) -> DataFrame:
     """Fit the four models, save them and their test predictions, write the comparison.
 
@@ -81,14 +89,8 @@ def run_training(spark: SparkSession, prep_dir: str, out_dir: str, seed: int = 4
     train = read_prepared(spark, prep_dir, "train")
     test = read_prepared(spark, prep_dir, "test")
     for name in MODEL_ORDER:
-        path = f"{out_dir}/models/{name}"
-        if name == "knn":
-            fitted = None
-            preds = knn_scores(_knn_view(test), _knn_view(train)).select(KEY, "p1", "prediction")
-        else:
-            fitted = fit_pipeline(train, name, seed=seed)
-            preds = score_pipeline(fitted, test, [KEY])
-        save_model(spark, name, fitted, train, path)
+        fitted, preds = fit_and_score(name, train, test, seed)
+        save_model(spark, name, fitted, train, f"{out_dir}/models/{name}")
         labelled = preds.join(test.select(KEY, "label"), KEY)
         labelled.write.mode("overwrite").parquet(f"{out_dir}/predictions/model={name}")
     predictions = spark.read.parquet(f"{out_dir}/predictions")
@@ -103,15 +105,24 @@ def run_training(spark: SparkSession, prep_dir: str, out_dir: str, seed: int = 4
     return saved.orderBy("model_order")
 
 
-def trained_dir(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
-    """The folder of the saved models for ``data_dir``; trains them when absent."""
-    out = work_dir(spark, f"trained-seed{seed}-{input_mark(screenings(spark, data_dir))}", data_dir)
-    # the JSON document is written last
-    if saved_table(spark, f"{out}/model_comparison.json", "text") is None:
-        run_training(spark, prepared_dir(spark, data_dir, seed), out, seed)
+def _trained_base(spark: SparkSession, data_dir: str, seed: int) -> str:
+    mark = input_mark(spark, table_address(data_dir, "screenings"))
+    return work_dir(spark, f"trained-seed{seed}-{mark}", data_dir)
+
+
+def train_and_publish(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
+    """Run the training job into a new version and publish it; returns its folder."""
+    out = new_version(_trained_base(spark, data_dir, seed))
+    run_training(spark, prepared_dir(spark, data_dir, seed), out, seed)
+    publish(spark, out)
     return out
 
 
+def trained_dir(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
+    """The folder of the models trained last for ``data_dir``; trains them when absent."""
+    return published(spark, _trained_base(spark, data_dir, seed)) or train_and_publish(spark, data_dir, seed)
+
+
 def resolve_winner(spark: SparkSession, out_dir: str) -> str:
     """The model named by the stored comparison: a stored best_model wins, else top F1."""
     comparison = json_io.read_comparison(spark, f"{out_dir}/model_comparison.json")
@@ -152,8 +163,8 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_compare_select(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The training job: fit, save, compare; one metrics row per model with is_best."""
-    out = work_dir(spark, f"trained-seed{seed}", data_dir)
-    return run_training(spark, prepared_dir(spark, data_dir, seed), out, seed)
+    out = train_and_publish(spark, data_dir, seed)
+    return spark.read.parquet(f"{out}/comparison").orderBy("model_order")
 
 
 def _ordered_report(report: DataFrame) -> DataFrame:

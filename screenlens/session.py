@@ -10,6 +10,8 @@ import hashlib
 import os
 import re
 import tempfile
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,17 +39,38 @@ def work_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/screenlens/{tag}-{digest}/{job}"
 
 
-def input_mark(*tables: DataFrame) -> str:
-    """A short digest of the files behind the tables; it changes when a file is added or rewritten.
+def input_mark(spark: SparkSession, *tables: str) -> str:
+    """A short digest of the files of the tables at these addresses; it changes when a file is added or rewritten.
 
-    Outputs kept under a name with this mark are found again only for the same input.
+    Outputs kept under a name with this mark are found again only for the same input. Only the
+    files' names, sizes and times are read.
     """
-    marks = []
-    for table in tables:
-        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        files = table.select(file.alias("file")).distinct()
-        marks.append(str(files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()))
-    return hashlib.sha1("".join(marks).encode()).hexdigest()[:10]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(tables))
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return hashlib.sha1(str(files.agg(F.count("*"), F.sum(file)).first()).encode()).hexdigest()[:10]
+
+
+def new_version(base: str) -> str:
+    """The address of a new folder for one run of a job that publishes its output under ``base``."""
+    return f"{base}/version-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make a finished version the one that readers find from now on.
+
+    This adds one small file and replaces none, so a job that stops midway leaves the version
+    before it readable, and readers of an older version aren't disturbed.
+    """
+    base, _, name = version.rpartition("/")
+    entry = spark.createDataFrame([(name, time.time_ns())], "version string, published_at long")
+    entry.coalesce(1).write.mode("append").parquet(f"{base}/published")
+
+
+def published(spark: SparkSession, base: str) -> str | None:
+    """The address of the version published last under ``base``, or None before the first."""
+    entries = saved_table(spark, f"{base}/published")
+    last = entries.orderBy(F.desc("published_at")).first() if entries is not None else None
+    return f"{base}/{last['version']}" if last else None
 
 
 def saved_table(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame | None:

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from screenlens.operators import lime as L
 from screenlens.plans import lime as plans
@@ -175,3 +176,44 @@ def test_daily_drift_splits_the_overall_counts(spark, small_dir):
     per_feature = daily.groupby("feature").n_requests.sum()
     assert (per_feature == overall.n_requests.loc[per_feature.index]).all()
     assert daily.groupby("day").feature.nunique().eq(8).all()
+
+
+def test_surrogates_from_a_shared_pool_match_own_samples(spark):
+    """A smooth made-up model, scored once on a pool and once on every row's own samples."""
+    rng = np.random.default_rng(12)
+    train = pd.DataFrame({"k": range(500), "x": rng.normal(0, 1, 500), "y": rng.integers(0, 10, 500).astype(float)})
+    bins = L.collect_bins(L.quartile_bins(spark.createDataFrame(train), ["x", "y"]), ["x", "y"])
+    rows = spark.createDataFrame(train.head(40))
+
+    def p1(src):
+        return 1 / (1 + F.exp(0.3 * src("y") - 0.8 * src("x") - 1))
+
+    own = L.fit_surrogates(L.neighbourhood(rows, "k", ["x", "y"], bins, p1), "k", ["x", "y"]).toPandas()
+    pool = L.sample_pool(spark, bins, 50_000).withColumn("p1", p1(lambda c: F.col(f"v_{c}"))).toPandas()
+    scored = rows.withColumn("own", p1(F.col))
+    shared = L.fit_pool_surrogates(scored, "k", ["x", "y"], "own", pool, bins).toPandas()
+    both = own.merge(shared, on="k", suffixes=("", "_pool"))
+    assert len(both) == 40 and len(pool) >= 50_000
+    gap = np.abs(np.array(both.coef.tolist()) - np.array(both.coef_pool.tolist()))
+    assert np.quantile(gap, 0.98) < 0.03 and gap.mean() < 0.01
+    for name in ("intercept", "local_pred", "score"):
+        assert np.quantile(np.abs(both[name] - both[f"{name}_pool"]), 0.98) < 0.06
+
+
+def test_a_pool_fit_equals_a_direct_weighted_ridge(spark):
+    """A pool smaller than a row's samples is used whole, so the fit can be repeated here."""
+    rng = np.random.default_rng(13)
+    train = pd.DataFrame({"k": range(300), "x": rng.normal(0, 1, 300), "y": rng.normal(5, 2, 300)})
+    bins = L.collect_bins(L.quartile_bins(spark.createDataFrame(train), ["x", "y"]), ["x", "y"])
+    pool = pd.DataFrame({"v_x": rng.normal(0, 1, 900), "v_y": rng.normal(5, 2, 900), "p1": rng.random(900)})
+    rows = train.head(5).assign(own=0.25)
+    found = L.fit_pool_surrogates(spark.createDataFrame(rows), "k", ["x", "y"], "own", pool, bins).toPandas().set_index("k")
+    for row in rows.itertuples():
+        points = np.vstack(([row.x, row.y], pool[["v_x", "v_y"]]))
+        z = np.column_stack(
+            [np.searchsorted(fb.cuts, points[:, j]) == np.searchsorted(fb.cuts, points[0, j]) for j, fb in enumerate(bins)]
+        ).astype(float)
+        target, weight = np.append(row.own, pool.p1), np.exp(-(2 - z.sum(axis=1)) / 9)
+        design = np.column_stack((np.ones(len(z)), z))
+        b = np.linalg.solve(design.T @ (weight[:, None] * design) + np.diag([0, 1, 1]), design.T @ (weight * target))
+        assert np.allclose([found.loc[row.k, "intercept"], *found.loc[row.k, "coef"]], b, atol=1e-9)
