@@ -134,7 +134,10 @@ def phrase_counts(docs: DataFrame, longest: int, allowed: np.ndarray, counted: n
             for code, lang in enumerate(langs.dictionary.to_pylist()):
                 texts = batch.column("text").filter(pc.equal(langs.indices, code))
                 for start, end in text_groups(texts):
-                    yield from count(lang, texts.slice(start, end - start))
+                    for counted in count(lang, texts.slice(start, end - start)):
+                        # small batches, as the other side holds whole ones
+                        for at in range(0, counted.num_rows, 1 << 16):
+                            yield counted.slice(at, 1 << 16)
 
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(count_all, COUNTS)
 
@@ -244,5 +247,6 @@ def collocations(
     totals = counts.where("words = 0").select("lang", F.col("n").alias("total"))
     kept = _scored(counts).join(_contained(counts, covered_percent), ["lang", "phrase"], "left_anti")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
+    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    rank = F.col("rank").cast("long").alias("rank")
+    return best.join(totals, "lang").select("lang", rank, "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
