@@ -28,14 +28,18 @@ def value_counts(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame
     )
 
 
-def ranked_counts(counts: DataFrame) -> DataFrame:
+def ranked_counts(counts: DataFrame, ranges: int = 64) -> DataFrame:
     """Add the cumulative count and the feature's total to a value-count table.
 
-    The window runs over distinct values only, one task per feature.
+    A sketch of each feature's distinct values brackets them in ranges of about equal length. Values
+    are ranked within their range, so no task ranks a whole feature, and the ranks are exact.
     """
-    upto = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("feature")
-    return counts.withColumn("cum", F.sum("count").over(upto)).withColumn("n", F.sum("count").over(whole))
+    cuts = F.percentile_approx("value", [k / ranges for k in range(1, ranges)], 100 * ranges)
+    # one row per feature
+    features = counts.groupBy("feature").agg(cuts.alias("_cuts"), F.sum("count").alias("n"))
+    placed = counts.join(F.broadcast(features), "feature")
+    part = F.size(F.filter("_cuts", lambda cut: cut < F.col("value")))
+    return running_totals(placed, ["feature"], part, [F.col("value")], {"cum": F.col("count")}).drop("_cuts")
 
 
 def running_totals(
@@ -64,7 +68,8 @@ def value_at_rank(rank: Column) -> Column:
 
 def median_table(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Exact median and count of non-missing values per feature (mean of the two middle values)."""
-    ranked = ranked_counts(value_counts(df, features))
+    # kept, as bracketing and ranking each read the counts; a lost executor's part is counted again
+    ranked = ranked_counts(value_counts(df, features).cache())
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.floor(F.col("n") / 2) + 1
     return ranked.groupBy("feature").agg(

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from screenlens.operators.saved_models import load_saved_model
+from screenlens.operators.statistics import median_table, ranked_counts, value_counts
 from screenlens.plans import explain, fixed_models, prepare, profile
 from screenlens.schema import FEATURES, SENTINEL_FEATURES
 
@@ -76,3 +77,19 @@ def test_arrival_lags_match_pandas(spark, small_dir, odd_dir):
         columns = ["n_rows", "median_lag_days", "max_lag_days", "n_late_30d"]
         assert len(found) == len(expected)
         assert np.allclose(found[columns].to_numpy(float), expected.to_numpy(float), atol=1e-9)
+
+
+def test_ranks_are_exact_across_ranges(spark):
+    """Made-up values with heavy ties and outliers, ranked in ranges against a plain sort."""
+    rng = np.random.default_rng(8)
+    values = {"a": np.append(rng.normal(size=3000).round(3), [1e9, -1e9]), "b": rng.integers(0, 4, 3002).astype(float)}
+    table = spark.createDataFrame(pd.DataFrame(values))
+    ranked = ranked_counts(value_counts(table, ["a", "b"]), ranges=8).toPandas()
+    for feature, column in values.items():
+        found = ranked[ranked.feature == feature].sort_values("value")
+        distinct, counts = np.unique(column, return_counts=True)
+        assert found.value.tolist() == distinct.tolist()
+        assert found.cum.tolist() == counts.cumsum().tolist()
+        assert (found.n == len(column)).all()
+    medians = {r.feature: r.median for r in median_table(table, ["a", "b"]).collect()}
+    assert medians == {f: float(np.median(v)) for f, v in values.items()}
