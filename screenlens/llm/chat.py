@@ -100,7 +100,8 @@ def field_paths(record: Column) -> Column:
     """The sorted distinct field paths of a JSON record, two levels deep, joined by commas."""
 
     def keys(value: Column) -> Column:
-        return F.map_keys(F.from_json(value, "map<string,string>", JSON_OPTIONS))
+        # the first is fast, but gives null for an object with a very long string
+        return F.coalesce(F.json_object_keys(value), F.map_keys(F.from_json(value, "map<string,string>", JSON_OPTIONS)))
 
     def below(entry: Column) -> Column:
         objects = F.from_json(entry["value"], "array<string>", JSON_OPTIONS)
