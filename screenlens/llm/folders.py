@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -14,29 +14,44 @@ from pyspark.sql import SparkSession
 
 from screenlens.session import checkpoint_root
 
+# How Arrow names the stores that Spark knows by these schemes.
+SCHEMES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
 
 def new_folder(spark: SparkSession, job: str) -> str:
     """The address of a new folder for one run, under the session's shared folder."""
     return f"{checkpoint_root(spark)}/screenlens/llm/{job}-{uuid.uuid4().hex}"
 
 
-def write_whole(address: str, chunks) -> None:
-    """Write a file under a name of this attempt, then rename it.
+def open_store(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address and the path in it; Spark's names for S3 are understood too."""
+    scheme, found, rest = address.partition("://")
+    if found and scheme not in SCHEMES:
+        raise ValueError(f"files can't be written to {scheme}://; use one of {', '.join(SCHEMES)}")
+    return fs.FileSystem.from_uri(f"{SCHEMES[scheme]}://{rest}" if found else address)
+
 
-    A lost or doubled attempt never leaves a half-written file under the final name.
+def attempt_file(folder: str, ending: str) -> str:
+    """The address of a file that only this attempt of this task writes.
+
+    A job that lists such files in a table finds exactly those of the attempts that Spark accepted.
+    Files of lost or doubled attempts may lie beside them, and nothing refers to these.
     """
-    system, path = fs.FileSystem.from_uri(address)
-    system.create_dir(path.rpartition("/")[0], recursive=True)
     context = TaskContext.get()
-    own = f"{path}.attempt-{context.taskAttemptId() if context else 0}"
-    with system.open_output_stream(own) as out:
+    return f"{folder}/part-{context.partitionId():06d}-{context.taskAttemptId()}{ending}"
+
+
+def write_file(address: str, chunks: Iterable[bytes]) -> None:
+    system, path = open_store(address)
+    system.create_dir(path.rpartition("/")[0], recursive=True)
+    # the bytes are written as they are, whatever the file's ending
+    with system.open_output_stream(path, compression=None) as out:
         for chunk in chunks:
             out.write(chunk)
-    system.move(own, path)
 
 
 def read_range(address: str, start: int, length: int) -> bytes:
-    system, path = fs.FileSystem.from_uri(address)
+    system, path = open_store(address)
     with system.open_input_file(path) as source:
         source.seek(start)
         return source.read(length)

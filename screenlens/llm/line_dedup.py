@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenlens.llm.folders import new_folder
 from screenlens.llm.words import SPACES
 
 
@@ -54,7 +55,10 @@ def boilerplate_lines(
 
 
 def _judged(pages: DataFrame, host: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
-    found = boilerplate_lines(pages, host, text, max_ratio, min_pages)
+    # Once written, the lines' size is known: Spark sends a small table to the texts, not the texts to it.
+    address = new_folder(pages.sparkSession, "boilerplate-lines")
+    boilerplate_lines(pages, host, text, max_ratio, min_pages).write.parquet(address)
+    found = pages.sparkSession.read.parquet(address)
     rows = pages.select(F.struct("*").alias("doc"))
     joined = rows.join(found, F.col(f"doc.`{host}`").eqNullSafe(F.col("host")), "left")
     lines = F.split(F.coalesce(F.col(f"doc.`{text}`"), F.lit("")), "\n")

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from screenlens.llm.folders import new_folder, read_range, write_whole
+from screenlens.llm.folders import attempt_file, new_folder, read_range, write_file
 
 LANES = 32
 BLOCK_IDS = 1 << 16
@@ -228,7 +228,7 @@ def write_archive(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = id_encoder(tokenizer_file)
         number = TaskContext.get().partitionId()
-        address, made = f"{folder}/part-{number:06d}.ids", []
+        address, made = attempt_file(folder, ".ids"), []
 
         def segments() -> Iterator[bytes]:
             parts, size, at = [], 0, 0
@@ -255,7 +255,7 @@ def write_archive(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
             if parts:
                 yield packed()
 
-        write_whole(address, segments())
+        write_file(address, segments())
         for k, (start, length, n_ids) in enumerate(made):
             yield pa.RecordBatch.from_pydict(
                 {"file_no": [number], "segment_no": [k], "address": [address], "start": [start], "length": [length], "n_ids": [n_ids]}

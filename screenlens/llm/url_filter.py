@@ -18,8 +18,9 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Terms that alone mark adult, gambling or pirated content.
 STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "escorts", "casino", "viagra", "cialis", "warez", "camgirls")
@@ -29,6 +30,8 @@ SOFT_TERMS = (
     "keygen", "pills", "loans", "payday", "replica",
 )
 
+VERDICT = ("host", "path", "rule", "verdict", "term_weight")
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -102,14 +105,15 @@ def judge_urls(
     """Per page: ``page_id``, ``host``, ``path``, the deciding ``rule`` or null, ``verdict``, ``term_weight``."""
     rules, strict, soft = tuple(rules), tuple(strict), tuple(soft)
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge_one = UrlJudge(rules, strict, soft, min_soft).verdict
         for batch in batches:
-            found = [judge_one(url) for url in batch["url"]]
-            out = pd.DataFrame(found, columns=["host", "path", "rule", "verdict", "term_weight"])
-            out.insert(0, "page_id", batch["page_id"].to_numpy())
-            yield out
+            if batch.num_rows:
+                found = zip(*map(judge_one, batch.column("url").to_pylist()), strict=True)
+                kinds = (pa.string(), pa.string(), pa.string(), pa.string(), pa.int64())
+                columns = [pa.array(c, k) for c, k in zip(found, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("page_id"), *columns], ["page_id", *VERDICT])
 
-    return pages.select("page_id", "url").mapInPandas(
+    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url").mapInArrow(
         judge, "page_id long, host string, path string, rule string, verdict string, term_weight long"
     )

@@ -6,11 +6,13 @@ Zstandard tools can still read the whole file. An index maps each record to its
 place inside the frame.
 
 Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the smallest page_id is
-written in full and the others as revisits of it. A revisit keeps the HTTP header, so the payload's
+written in full and the others as revisits of it (of rows equal in page_id too, that with the smallest
+URL). A revisit keeps the HTTP header, so the payload's
 length and digest are known without it.
 
 Defined cases: a null payload counts as empty; a null URL leaves out the record's target; white space
-in a URL is percent-encoded; repeated page ids give a record each; payloads of any length are written
+in a URL is percent-encoded; repeated page ids give a record each; a page without an id can revisit
+another, but nothing can refer to it, so payloads that only such pages have are written each time; payloads of any length are written
 whole, in a frame of their own where needed; an empty table gives an empty index; other columns
 aren't read.
 """
@@ -20,17 +22,17 @@ from __future__ import annotations
 import hashlib
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlens.llm.folders import new_folder, read_range, write_whole
+from screenlens.llm.folders import attempt_file, new_folder, read_range, write_file
 
 FRAME_BYTES = 1 << 20
+READ_TASKS = 10_000
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = (
@@ -84,8 +86,12 @@ def read_seek_table(tail: bytes) -> list[tuple[int, int]]:
     return [struct.unpack_from("<II", tail, len(tail) - 9 - 8 * (n - k)) for k in range(n)]
 
 
-def with_originals(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
-    """Pages with their payload's size and digest, and the page that has the same payload, if any."""
+def with_originals(pages: DataFrame, folder: str, least_bytes: int = 100) -> DataFrame:
+    """Pages with their payload's size and digest, and the page that has the same payload, if any.
+
+    The first row of every repeated payload is noted in a small table in the folder, so Spark knows its
+    size when it joins the payloads with it.
+    """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -94,22 +100,36 @@ def with_originals(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
         F.octet_length(html).cast("long").alias("n_bytes"),
         F.sha2(html, 256).alias("digest"),
     )
-    originals = (
-        rows.where(F.col("n_bytes") >= least_bytes)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("digest", "original")
+    counted = rows.where(F.col("n_bytes") >= least_bytes).groupBy("digest", "page_id", "url").agg(F.count("*").alias("n"))
+    named = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url", "n"))
+    firsts = counted.groupBy("digest").agg(F.min(named).alias("first"), F.sum("n").alias("n_rows"))
+    firsts = firsts.where("n_rows > 1 AND first IS NOT NULL").select("digest", "first", (F.col("first.n") > 1).alias("repeats"))
+    # Apart by folder, so the usual case of no repeated rows doesn't read the payloads again.
+    firsts.write.partitionBy("repeats").parquet(f"{folder}/originals")
+    firsts = pages.sparkSession.read.schema(firsts.schema).parquet(f"{folder}/originals")
+
+    is_first = F.col("page_id").eqNullSafe(F.col("first.page_id")) & F.col("url").eqNullSafe(F.col("first.url"))
+    columns = ("page_id", "url", "html", "n_bytes", "digest")
+    joined = rows.join(firsts, "digest", "left")
+    plain = joined.where(~(F.coalesce("repeats", F.lit(False)) & is_first)).select(*columns, F.when(~is_first, F.col("first.page_id")).alias("refers_to"))
+    # Rows that are equal in full can't be told apart: count them, and write the first one out.
+    repeated = (
+        rows.join(firsts.where("repeats"), "digest")
+        .where(is_first)
+        .groupBy("page_id", "url", "n_bytes", "digest")
+        .agg(F.min("html").alias("html"), F.count("*").alias("n"))
+        .select("*", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("k"))
+        .withColumn("html", F.when(F.col("k") == 1, F.col("html")))
+        .select(*columns, F.when(F.col("k") > 1, F.col("page_id")).alias("refers_to"))
     )
-    joined = rows.join(originals, "digest", "left")
-    return joined.withColumn("refers_to", F.when(F.col("original") != F.col("page_id"), F.col("original"))).drop("original")
+    return plain.unionByName(repeated)
 
 
-def write_bundles(pages: DataFrame, folder: str, date: str, least_bytes: int = 100) -> DataFrame:
-    """Write one bundle per partition and return the index of all records, kept beside them as Parquet."""
+def bundle_writer(folder: str, date: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task does: write its pages into a bundle of its own and return their places."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        address = f"{folder}/part-{TaskContext.get().partitionId():06d}.warc.zst"
+        address = attempt_file(folder, ".warc.zst")
         index: list[tuple] = []
 
         def frames() -> Iterator[bytes]:
@@ -142,14 +162,22 @@ def write_bundles(pages: DataFrame, folder: str, date: str, least_bytes: int = 1
                 yield packed()
             yield seek_table(sizes)
 
-        write_whole(address, frames())
+        write_file(address, frames())
         if index:
             names = [c.split()[0] for c in INDEX.split(", ")]
             kinds = [pa.string() if n == "address" else pa.int64() for n in names]
             columns = [pa.array(c, k) for c, k in zip(zip(*index, strict=True), kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    with_originals(pages, least_bytes).mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    return write
+
+
+def write_bundles(pages: DataFrame, folder: str, date: str, least_bytes: int = 100) -> DataFrame:
+    """Write one bundle per partition and return the index of all records, kept beside them as Parquet.
+
+    The index names the bundles that count. A repeated attempt of a task writes a bundle of its own.
+    """
+    with_originals(pages, folder, least_bytes).mapInArrow(bundle_writer(folder, date), INDEX).write.parquet(f"{folder}/index")
     return pages.sparkSession.read.parquet(f"{folder}/index")
 
 
@@ -157,9 +185,11 @@ def read_bundles(index: DataFrame) -> DataFrame:
     """Every record of an index, read from its frame.
 
     Columns: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``url``.
-    The digest of a response is computed from what was read.
+    The digest of a response is computed from what was read. Frames are spread over up to ``READ_TASKS``
+    tasks, each of which holds one frame at a time.
     """
-    frames = index.groupBy("address", "frame_start", "frame_length").agg(
+    places = ("address", "frame_start", "frame_length")
+    frames = index.groupBy(*places).agg(
         F.collect_list(F.struct("page_id", "record_start", "record_length")).alias("records")
     )
     schema = pa.schema(
@@ -187,7 +217,9 @@ def read_bundles(index: DataFrame) -> DataFrame:
                 columns = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
-    return frames.mapInArrow(
+    # a number of its own keeps Spark from joining these few, small rows into one task
+    n_frames = index.select(*places).distinct().count()
+    return frames.repartition(min(READ_TASKS, max(1, n_frames))).mapInArrow(
         read,
         "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string",
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from screenlens.llm import (
     chat,
     decontaminate,
+    folders,
     line_dedup,
     minhash,
     quality,
@@ -273,6 +274,65 @@ def test_web_archive_round_trip(spark):
         assert (found[page_id].payload_bytes, found[page_id].payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
 
 
+def test_repeated_pages_and_pages_without_an_id_revisit_one_response(spark):
+    body, other = "<p>same</p>" * 20, "<p>nameless</p>" * 20
+    rows = [(7, "u", body)] * 3 + [(7, "v", body), (None, "u", body), (9, "u", body), (None, "u", other), (None, "u", other)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    found = warc.archive_pages(spark, pages, "2024-01-01T00:00:00Z").collect()
+    assert collections.Counter((r.page_id, r.record_type, r.refers_to) for r in found) == {
+        (7, "response", None): 1, (7, "revisit", 7): 3, (None, "revisit", 7): 1, (9, "revisit", 7): 1, (None, "response", None): 2
+    }
+    assert {r.payload_digest for r in found} == {hashlib.sha256(t.encode()).hexdigest() for t in (body, other)}
+
+
+def test_the_index_fits_its_own_archives_when_tasks_write_twice(spark, tmp_path):
+    def pages(order):
+        rows = [(k, f"u{k}", f"<p>{k}</p>" * (40 + k)) for k in range(60)]
+        return spark.createDataFrame(sorted(rows, key=lambda r: order * r[0]), "page_id long, url string, html string").coalesce(1)
+
+    folder = str(tmp_path / "archive")
+    index = warc.write_bundles(pages(1), folder, "2024-01-01T00:00:00Z")
+    # a late second attempt of the same tasks, its rows in another order, writes into the same folder
+    late = warc.with_originals(pages(-1), f"{folder}/late").mapInArrow(warc.bundle_writer(folder, "2024-01-01T00:00:00Z"), warc.INDEX)
+    assert late.count() == 60
+    found = {r.page_id: r.payload_digest for r in warc.read_bundles(index).collect()}
+    assert found == {k: hashlib.sha256((f"<p>{k}</p>" * (40 + k)).encode()).hexdigest() for k in range(60)}
+
+
+def test_addresses_of_stores():
+    with pytest.raises(ValueError, match="dbfs"):
+        folders.open_store("dbfs://x/y")
+    assert folders.SCHEMES["s3a"] == "s3"
+    assert folders.open_store("file:///tmp/ab")[1] == folders.open_store("/tmp/ab")[1] == "/tmp/ab"
+
+
+def test_url_verdicts_equal_a_plain_search(spark):
+    rng = random.Random(11)
+    terms, strict = [*url_filter.STRICT_TERMS, *url_filter.SOFT_TERMS], set(url_filter.STRICT_TERMS)
+    parts = [*terms, *(t.upper() for t in terms), "news", "s", "shop", "1", "é", "-", "/", ".", "_", "?q="]
+    urls = [None, "", *("http://h.org/" + "".join(rng.choice(parts) for _ in range(6)) for _ in range(2000))]
+    rows = [(None if k == 3 else 9007199254740993 + k, url) for k, url in enumerate(urls)]
+    found = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert set(found) == {r[0] for r in rows}
+    for page_id, url in rows:
+        alone = {t for t in terms if re.search(rf"(?<![^\W\d_]){t}(?![^\W\d_])", (url or "").lower())}
+        assert found[page_id].verdict == ("block" if alone & strict or len(alone) > 1 else "allow"), url
+
+
+def test_line_report_equals_counting_by_hand(spark):
+    rng = random.Random(2)
+    rows = [(k, rng.choice(["a", "a", "a", "b", None]), "\n".join(f"l{int(rng.paretovariate(0.4)) % 400}" for _ in range(6))) for k in range(300)]
+    rows += [(300, "a", None), (301, None, "")]
+    pages = {h: {t or "" for _, s, t in rows if s == h} for h in ("a", "b", None)}
+    n_with = {h: collections.Counter(line for t in texts for line in set(t.split("\n"))) for h, texts in pages.items()}
+    found = line_dedup.line_report(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    left = {
+        k: "\n".join(x for x in (t or "").split("\n") if not x or n_with[h][x] < 2 or n_with[h][x] <= 0.1 * len(pages[h]))
+        for k, h, t in rows
+    }
+    assert {r.doc_id: r.text for r in found.collect()} == left
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     items = spark.createDataFrame([], "item_id long, text string")
@@ -282,8 +342,10 @@ def test_empty_tables(spark):
         minhash.near_duplicates(docs),
         decontaminate.benchmark_matches(docs, items),
         substring_dedup.drop_repeated_strings(docs),
+        warc.archive_pages(spark, spark.createDataFrame([], "page_id long, url string, html string"), "2024-01-01T00:00:00Z"),
+        url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")),
     )
-    assert [r.count() for r in results] == [0] * 5
+    assert [r.count() for r in results] == [0] * 7
 
 
 def test_checksums_guard_the_ids():
