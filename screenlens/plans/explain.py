@@ -13,12 +13,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenlens.operators import dependence
 from screenlens.operators import shapley as S
 from screenlens.operators.saved_models import FIXED_MODELS, LINEAR_MODELS, TREE_MODELS, SavedModel, load_saved_model
 from screenlens.plans.fixed_models import split_rows
 from screenlens.plans.prepare import deduped_screenings
 from screenlens.schema import FEATURES, KEY, scaled
-from screenlens.session import input_mark, saved_table, work_dir
+from screenlens.session import input_mark, new_version, saved_table, work_dir
 from screenlens.sources.tables import sites, table_address
 
 SHAP_COLUMNS = [KEY, "feature", "class", "feature_value", "shap_value", "base_value"]
@@ -131,6 +132,14 @@ def shap_waterfall(spark: SparkSession, data_dir: str, model: str = "fixed_fores
     return S.shap_waterfall(shap_tree(spark, data_dir, model), KEY)
 
 
+def partial_dependence(spark: SparkSession, data_dir: str, model: str = "fixed_forest") -> DataFrame:
+    """Mean risk of all test rows at every value a measurement takes, to see how the model reads it."""
+    m = load_saved_model(spark, data_dir, model)
+    address = new_version(work_dir(spark, f"dependence-{model}", data_dir))
+    prepared_rows(split_rows(spark, data_dir).where(F.col("split") == "test"), m).write.parquet(address)
+    return dependence.partial_dependence(spark.read.parquet(address), m)
+
+
 # Every screening, in resumable pieces --------------------------------------------------
 
 
