@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from screenlens.operators import cleaning
 from screenlens.operators.cleaning import dedupe_screenings
 from screenlens.operators.models import fit_pipeline, score_pipeline
 from screenlens.plans.prepare import prepared_dir, read_prepared
@@ -44,3 +45,11 @@ def test_forest_does_not_depend_on_partitioning(spark, small_dir):
         fitted = fit_pipeline(train.repartition(n), "random_forest")
         scores.append(sorted(map(tuple, score_pipeline(fitted, train, [KEY]).select(KEY, "p1").collect())))
     assert scores[0] == scores[1]
+
+
+def test_tasks_grow_with_the_deliveries(spark, small_dir, monkeypatch):
+    raw = screenings(spark, small_dir)
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    first = dedupe_screenings(raw)
+    assert first.rdd.getNumPartitions() == -(-raw.count() // 100)
+    assert first.count() == raw.select(KEY).distinct().count()
