@@ -53,3 +53,13 @@ def test_tasks_grow_with_the_deliveries(spark, small_dir, monkeypatch):
     first = dedupe_screenings(raw)
     assert first.rdd.getNumPartitions() == -(-raw.count() // 100)
     assert first.count() == raw.select(KEY).distinct().count()
+
+
+def test_split_is_decided_where_rows_lie(spark):
+    rows = spark.range(1000).selectExpr(f"id AS {KEY}", "int(id % 3 = 0) AS outcome")
+    split = cleaning.stratified_split(rows)
+    assert {tuple(r) for r in split.groupBy("split", "outcome").count().collect()} == {
+        ("train", 0, 533), ("train", 1, 267), ("test", 0, 133), ("test", 1, 67)
+    }
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Exchange", "Union", "Join"))
