@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from screenlens.operators.saved_models import Tree
 from screenlens.operators.shapley import CoalitionShapExplainer, PermutationShapExplainer
 
 
@@ -25,3 +26,20 @@ def test_sampled_values_are_close_exact_in_sum_and_zero_when_unused():
     assert np.all(np.abs(sampled[:, 3]) <= 1e-9)
     again = PermutationShapExplainer(model, bg, n_pairs=64, seed=42).shap_values(x)
     assert np.array_equal(sampled, again)
+
+
+def test_a_tree_is_asked_for_whole_columns():
+    # a made-up tree; counts how often it reads its input
+    class Columns(np.ndarray):
+        reads = 0
+
+        def __getitem__(self, at):
+            Columns.reads += 1
+            return super().__getitem__(at)
+
+    split = {"feature": "a", "threshold": 0.5, "left_id": 1, "right_id": 2, "p1": None}
+    leaf = {"feature": None, "threshold": None, "left_id": None, "right_id": None}
+    tree = Tree({0: split, 1: {**leaf, "p1": 0.25}, 2: {**leaf, "p1": 0.75}})
+    x = np.array([[0.5, 9.0], [0.6, 9.0], [np.nan, 9.0]])
+    assert tree.predict_numpy(x.view(Columns), {"a": 0, "b": 1}).tolist() == [0.25, 0.75, 0.75]
+    assert Columns.reads == 1
