@@ -217,3 +217,25 @@ def test_a_pool_fit_equals_a_direct_weighted_ridge(spark):
         design = np.column_stack((np.ones(len(z)), z))
         b = np.linalg.solve(design.T @ (weight[:, None] * design) + np.diag([0, 1, 1]), design.T @ (weight * target))
         assert np.allclose([found.loc[row.k, "intercept"], *found.loc[row.k, "coef"]], b, atol=1e-9)
+
+
+def test_surrogates_sampled_in_tasks_equal_those_of_table_rows(spark):
+    """A smooth made-up model on rows with negative and very large keys."""
+    rng = np.random.default_rng(13)
+    train = pd.DataFrame({"k": range(500), "x": rng.normal(0, 1, 500), "y": rng.integers(0, 3, 500).astype(float)})
+    bins = L.collect_bins(L.quartile_bins(spark.createDataFrame(train), ["x", "y"]), ["x", "y"])
+    rows = spark.createDataFrame(train.head(12).assign(k=[-7, 2**62, *range(10)]))
+
+    def p1(src):
+        return 1 / (1 + F.exp(0.3 * src("y") - 0.8 * src("x") - 1))
+
+    def predict(x):
+        return 1 / (1 + np.exp(0.3 * x[:, 1] - 0.8 * x[:, 0] - 1))
+
+    wide = L.neighbourhood(rows, "k", ["x", "y"], bins, p1, 3000)
+    expected = L.fit_surrogates(wide, "k", ["x", "y"]).toPandas().set_index("k")
+    found = L.fit_sampled_surrogates(rows, "k", ["x", "y"], bins, predict, 3000).toPandas().set_index("k")
+    assert len(found) == 12
+    for name in ("intercept", "local_pred", "score"):
+        assert np.allclose(found[name], expected[name].loc[found.index], atol=1e-9)
+    assert np.allclose(found.coef.tolist(), expected.coef.loc[found.index].tolist(), atol=1e-9)
