@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from screenlens.operators import lime as L
 from screenlens.plans import lime as plans
+from screenlens.schema import KEY
 
 
 def numpy_quantile(v: np.ndarray, p: float) -> float:
@@ -239,3 +240,12 @@ def test_surrogates_sampled_in_tasks_equal_those_of_table_rows(spark):
     for name in ("intercept", "local_pred", "score"):
         assert np.allclose(found[name], expected[name].loc[found.index], atol=1e-9)
     assert np.allclose(found.coef.tolist(), expected.coef.loc[found.index].tolist(), atol=1e-9)
+
+
+def test_trained_trees_are_explained_without_a_table_of_samples(spark, small_dir, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("samples became table rows")
+
+    monkeypatch.setattr(L, "neighbourhood", refuse)
+    rows = plans.explain_trained_lime(spark, small_dir, "decision_tree")
+    assert rows.count() == 8 * rows.select(KEY).distinct().count() > 0
