@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from screenlens.operators import lime as L
+from screenlens.operators.saved_models import Tree
 from screenlens.plans import lime as plans
 from screenlens.schema import KEY
 
@@ -249,3 +250,17 @@ def test_trained_trees_are_explained_without_a_table_of_samples(spark, small_dir
     monkeypatch.setattr(L, "neighbourhood", refuse)
     rows = plans.explain_trained_lime(spark, small_dir, "decision_tree")
     assert rows.count() == 8 * rows.select(KEY).distinct().count() > 0
+
+
+def test_leaves_from_the_table_are_those_of_the_tree():
+    leaf = {"feature": None, "threshold": None, "left_id": None, "right_id": None}
+    tree = Tree({
+        0: {"feature": "b", "threshold": 0.5, "left_id": 1, "right_id": 2, "p1": None},
+        1: {**leaf, "p1": 0.1},
+        2: {"feature": "a", "threshold": 0.3, "left_id": 3, "right_id": 4, "p1": None},
+        3: {**leaf, "p1": 0.2},
+        4: {**leaf, "p1": 0.9},
+    })
+    x = np.array([[a, b] for a in (0.0, 0.3, 0.4) for b in (0.5, 0.6)])
+    assert tree.predict_numpy(x, {"a": 0, "b": 1}).tolist() == [0.1, 0.2, 0.1, 0.2, 0.1, 0.9]
+    assert [tree.predict_numpy(row[None], {"a": 0, "b": 1})[0] for row in x] == [0.1, 0.2, 0.1, 0.2, 0.1, 0.9]
