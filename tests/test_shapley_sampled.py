@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from screenlens.operators.saved_models import Tree
+from screenlens.operators.models import identity_preprocessor
+from screenlens.operators.saved_models import SavedModel, Tree
 from screenlens.operators.shapley import CoalitionShapExplainer, PermutationShapExplainer
 
 
@@ -28,6 +29,28 @@ def test_sampled_values_are_close_exact_in_sum_and_zero_when_unused():
     assert np.array_equal(sampled, again)
 
 
+def test_rows_that_a_tree_cannot_tell_apart_are_scored_once():
+    # a made-up tree over one of two features
+    split = {"feature": "a", "threshold": 0.5, "left_id": 1, "right_id": 2, "p1": None}
+    leaf = {"feature": None, "threshold": None, "left_id": None, "right_id": None}
+    tree = Tree({0: split, 1: {**leaf, "p1": 0.25}, 2: {**leaf, "p1": 0.75}})
+    model = SavedModel("made_up", identity_preprocessor(["a", "b"]), "tree", trees=[tree])
+    scored = []
+
+    def predict(x: np.ndarray) -> np.ndarray:
+        scored.append(len(x))
+        return model.predict_numpy(x)
+
+    rng = np.random.default_rng(0)
+    bg, x = rng.random((10, 2)), np.vstack((rng.random((50, 2)), [[0.5, 0.0], [np.nan, 1.0]]))
+    for explainer in (CoalitionShapExplainer, PermutationShapExplainer):
+        plain = explainer(predict, bg).shap_values(x)
+        scored.clear()
+        assert np.array_equal(explainer(predict, bg, cells=model.cells).shap_values(x), plain)
+        # the background itself, then four feature sets of two rows
+        assert sum(scored) == 10 + 2 * 4 * 10
+
+
 def test_a_tree_is_asked_for_whole_columns():
     # a made-up tree; counts how often it reads its input
     class Columns(np.ndarray):
