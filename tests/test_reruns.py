@@ -55,6 +55,15 @@ def test_tasks_grow_with_the_deliveries(spark, small_dir, monkeypatch):
     assert first.count() == raw.select(KEY).distinct().count()
 
 
+def test_few_tasks_are_not_merged(spark, small_dir, monkeypatch):
+    # as many as the session runs at once, though it deals shuffled rows to more partitions
+    raw = screenings(spark, small_dir)
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", raw.count() // 4 + 1)
+    first = dedupe_screenings(raw)
+    assert first.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert first.count() == raw.select(KEY).distinct().count()
+
+
 def test_split_is_decided_where_rows_lie(spark):
     rows = spark.range(1000).selectExpr(f"id AS {KEY}", "int(id % 3 = 0) AS outcome")
     split = cleaning.stratified_split(rows)
