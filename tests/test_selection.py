@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import threading
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,16 @@ def test_folds_are_dealt_in_the_order_of_the_split(spark):
         assert [found[i] for i in ids] == [k % 5 + 1 for k in range(len(ids))]
 
 
+def test_jobs_run_side_by_side_and_keep_their_order(spark):
+    both = threading.Barrier(2, timeout=60)
+
+    def count(n: int) -> int:
+        both.wait()
+        return spark.range(n).count()
+
+    assert session.at_once(spark, count, [3, 5]) == [3, 5]
+
+
 @pytest.fixture(scope="module")
 def registry(spark, small_dir, tmp_path_factory):
     """A registry folder with 150 of the screenings."""
